@@ -7,6 +7,7 @@ from registro.functions.core import (
     least_strict,
     month_first_day,
     month_last_day,
+    month_range,
     zero_if_null,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "least_strict",
     "month_first_day",
     "month_last_day",
+    "month_range",
     "zero_if_null",
 ]
