@@ -165,9 +165,23 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=[f.name for f in RAW_SCHEMA.fields])
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over every core when the scan yields fewer partitions than cores.
+
+    Parsing is CPU-bound Python; a small table in one file would otherwise be
+    parsed by a single worker. Streaming frames are left as they are.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def raw_listings(pages: DataFrame) -> DataFrame:
     """One row per listing item with its raw texts and its position on the page."""
-    return pages.select("page_id", "html").mapInPandas(_parse_batches, RAW_SCHEMA)
+    return spread(pages.select("page_id", "html")).mapInPandas(_parse_batches, RAW_SCHEMA)
 
 
 def extract_listings(pages: DataFrame, keep_position: bool = False) -> DataFrame:
@@ -209,6 +223,19 @@ def run_listing_counts_by_location(spark: SparkSession, base: str) -> DataFrame:
     return listing_counts_by_location(extract_listings(read_table(spark, base, "listing_pages")))
 
 
+def export_listings_csv(spark: SparkSession, pages: DataFrame, out: str | None = None) -> DataFrame:
+    """Write the listings as CSV text files and return the lines read back.
+
+    The records are persisted for the write, so the header's one-record probe
+    and the lines share a single parse of the pages.
+    """
+    records = extract_listings(pages, keep_position=True).persist()
+    try:
+        return write_csv_lines(spark, csv_lines(records, RECORD_COLUMNS, order=["page_id", "_item"]), out,
+                               "listings_csv")
+    finally:
+        records.unpersist()
+
+
 def run_export_listings_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the listings as CSV text files and return the lines read back."""
-    return write_csv_lines(spark, listing_csv_lines(read_table(spark, base, "listing_pages")), out, "listings_csv")
+    return export_listings_csv(spark, read_table(spark, base, "listing_pages"), out)

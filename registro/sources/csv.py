@@ -32,32 +32,25 @@ def _as_text(df: DataFrame, name: str) -> Column:
 
 
 def csv_lines(df: DataFrame, columns: Sequence[str] | None = None, order: Sequence[str] = ()) -> DataFrame:
-    """Header and record lines with sort keys ``_k0`` (0 header, 1 records) and ``_k*``.
+    """The header line followed by one quoted line per record.
 
     The header is derived from the first record (``limit(1)``), so it exists
-    exactly when there is a record, without a count on the driver.
+    exactly when there is a record, without a count on the driver. It forms
+    the first partition of the union, so written part files start with it;
+    ``order`` sorts records inside each partition, without a shuffle.
     """
     columns = list(columns or df.columns)
-    header = ",".join(columns)
-    keys = list(order) or []
-    line = F.concat_ws(",", *[quoted(_as_text(df, c)) for c in columns])
-    if not keys:
-        df = df.withColumn("_seq", F.monotonically_increasing_id())
-        keys = ["_seq"]
-    records = df.select(F.lit(1).alias("_k0"), *[F.col(k).alias(f"_k{i + 1}") for i, k in enumerate(keys)],
-                        line.alias("line"))
-    head = records.limit(1).select(
-        F.lit(0).alias("_k0"), *[F.lit(None).cast(records.schema[f"_k{i + 1}"].dataType).alias(f"_k{i + 1}")
-                                 for i in range(len(keys))],
-        F.lit(header).alias("line"))
-    return head.unionByName(records)
+    if order:
+        df = df.sortWithinPartitions(*order)
+    records = df.select(F.concat_ws(",", *[quoted(_as_text(df, c)) for c in columns]).alias("line"))
+    head = records.limit(1).select(F.lit(",".join(columns)).alias("line"))
+    return head.union(records)
 
 
 def write_csv_lines(spark: SparkSession, lines: DataFrame, out: str | None, name: str = "csv") -> DataFrame:
-    """Write the lines as text files under ``out`` in order and return them read back."""
+    """Write the lines as text files under ``out`` and return them read back."""
     path = out or work_path(spark, name)
-    keys = sorted(c for c in lines.columns if c.startswith("_k"))
-    lines.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).select("line").write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").text(path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

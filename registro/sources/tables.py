@@ -43,12 +43,21 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         )
 
 
+# Paths whose stored schema was already found to match, per session.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base: str, name: str, check: bool = True) -> DataFrame:
-    """Read table ``name`` below folder ``base`` with its declared schema."""
+    """Read table ``name`` below folder ``base`` with its declared schema.
+
+    The stored schema is compared once per session and path.
+    """
     declared = SCHEMAS[name]
     path = table_path(base, name)
-    if check:
+    key = (spark.sparkContext.applicationId, path)
+    if check and key not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -73,7 +82,8 @@ def load_raw_tables(spark: SparkSession, base: str, register: bool = True) -> Da
     """
     parts = []
     for name in RAW_TABLES:
-        df = read_table(spark, base, name)
+        check_schema(spark.read.parquet(table_path(base, name)).schema, SCHEMAS[name], name)
+        df = read_table(spark, base, name, check=False)
         if register:
             df.createOrReplaceTempView(name)
         parts.append(

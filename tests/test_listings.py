@@ -1,3 +1,8 @@
+import csv
+import glob
+import io
+import os
+
 from pyspark.sql import types as T
 
 from conftest import sf_dir
@@ -53,11 +58,20 @@ def test_unclosed_items_and_repeated_pages(spark):
     assert counts == {"": (2, 4)}
 
 
+def concatenated(folder: str) -> list[str]:
+    """The lines of the part files of a folder, files in name order."""
+    out = []
+    for f in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        with open(f, encoding="utf-8") as fh:
+            out.extend(fh.read().splitlines())
+    return out
+
+
 def test_csv_lines_quote_and_empty(spark, scratch):
     # Values made up for the test: a quote inside a value and a NULL.
     df = spark.createDataFrame([('a"b', None)], "x string, y string")
-    lines = [r["line"] for r in export_csv(spark, df, scratch + "/one").collect()]
-    assert lines == ["x,y", '"a""b","null"']
+    export_csv(spark, df, scratch + "/one")
+    assert concatenated(scratch + "/one") == ["x,y", '"a""b","null"']
     empty = spark.createDataFrame([], "x string, y string")
     assert export_csv(spark, empty, scratch + "/empty").count() == 0
     assert csv_lines(empty).count() == 0
@@ -67,11 +81,11 @@ def test_listing_csv_roundtrip(spark, scratch):
     pages = spark.read.parquet(sf_dir() + "/listing_pages.parquet")
     records = L.extract_listings(pages)
     lines = L.write_csv_lines(spark, L.listing_csv_lines(pages), scratch + "/csv", "x")
-    back = spark.read.csv(scratch + "/csv", header=True, quote='"', escape='"', multiLine=True,
-                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    assert lines.count() == records.count() + 1
-    first = spark.read.text(scratch + "/csv").first()["value"]
-    assert first == "titolo,id_annuncio,quando,dove"
-    got = sorted(tuple(r) for r in back.fillna("").collect())
+    text = concatenated(scratch + "/csv")
+    assert lines.count() == records.count() + 1 == len(text)
+    assert text[0] == "titolo,id_annuncio,quando,dove"
+    parsed = list(csv.reader(io.StringIO("\n".join(text))))
+    assert parsed[0] == ["titolo", "id_annuncio", "quando", "dove"]
+    got = sorted(tuple(r) for r in parsed[1:])
     want = sorted(tuple(r) for r in records.drop("page_id").collect())
     assert got == want
