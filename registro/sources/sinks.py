@@ -17,8 +17,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     """Write ``df`` as Parquet, partitioned by ``partition_by``.
 
     With mode ``overwrite`` and partition columns, only the partitions present
-    in ``df`` are replaced; the others stay as they are.
+    in ``df`` are replaced; the others stay as they are. Rows are rebalanced on
+    the partition columns first, so adaptive execution sizes the write tasks:
+    small partitions share a task, a large one is split over several, and
+    each task writes few, well-sized files instead of one per partition.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
