@@ -2,7 +2,9 @@
 
 The reports are independent plans over the same inputs; each is written once
 under ``out_root/<report>`` and the returned frame lists the reports with the
-rows written, read back from the written tables.
+rows written, read back from the written tables. A report that cannot be
+computed (the commission report refuses a client-month with two invoice rows)
+is listed with its error instead of stopping the others.
 """
 
 from __future__ import annotations
@@ -42,13 +44,20 @@ def monthly_close(
     spark: SparkSession, tables: Mapping[str, DataFrame], sick_leaves: Sequence[DataFrame],
     anno: int, mese: int, out_root: str,
 ) -> DataFrame:
-    """Write every month-end report under ``out_root``; one row per report written."""
+    """Write every month-end report under ``out_root``; one row per report."""
     parts = []
     for name, df in month_end_reports(tables, sick_leaves, anno, mese).items():
         path = f"{out_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("righe")).select(
+        try:
+            df.write.mode("overwrite").parquet(path)
+        except Exception as exc:  # the report's own failure is recorded, the close goes on
+            message = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            rows = spark.range(1).select(F.lit(None).cast("long").alias("righe"), F.lit(message).alias("errore"))
+        else:
+            rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("righe")).select(
+                "righe", F.lit(None).cast("string").alias("errore"))
+        parts.append(rows.select(
             F.lit(name).alias("report"), F.lit(anno).alias("anno"), F.lit(mese).alias("mese"),
-            F.lit(path).alias("percorso"), "righe",
+            F.lit(path).alias("percorso"), "righe", "errore",
         ))
     return reduce(DataFrame.unionByName, parts)
