@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -383,3 +383,54 @@ SELECT id_conto_corrente, anno, mese, CAST(entrate AS DECIMAL(38,5)) AS entrate,
        CAST(uscite AS DECIMAL(38,5)) AS uscite, CAST(entrate - uscite AS DECIMAL(38,5)) AS netto, n_movimenti
 FROM g
 """
+
+
+# --- daily running balance ---------------------------------------------------
+
+def account_daily_balance(accounts: DataFrame, movements: DataFrame, as_of: dt.date,
+                          encoding: MovementEncoding = PLAIN) -> DataFrame:
+    """Running balance per account and payment day, from the opening date to ``as_of``.
+
+    Only accounts with an opening balance and an opening date on or before
+    ``as_of`` are listed, one row per day with counted movements. The window
+    runs over the per-day totals, so an account holds at most one row per day
+    in its window partition however many movements it has.
+    """
+    opening = accounts.filter(
+        F.col("saldo_iniziale").isNotNull() & F.col("data_saldo_iniziale").isNotNull()
+        & (F.col("data_saldo_iniziale") <= F.lit(as_of))
+    ).select(F.col("id").alias("id_conto_corrente"), "saldo_iniziale", F.col("data_saldo_iniziale").alias("_opening"))
+    daily = (
+        daily_net(movements, encoding, as_of)
+        .join(opening, "id_conto_corrente")
+        .filter(F.col("data_pagamento") >= F.col("_opening"))
+    )
+    running = Window.partitionBy("id_conto_corrente").orderBy("data_pagamento").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        F.col("id_conto_corrente").alias("id"),
+        F.col("data_pagamento").alias("giorno"),
+        F.col("valore").cast(DIFF).alias("movimento_netto"),
+        (F.col("saldo_iniziale") + F.sum("valore").over(running)).cast(DIFF).alias("saldo"),
+    )
+
+
+def run_account_daily_balance(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return account_daily_balance(read_table(spark, base, "conti_correnti"), read_table(spark, base, "movimenti"), as_of)
+
+
+ACCOUNT_DAILY_BALANCE_SQL = f"""
+WITH acc AS (SELECT id, saldo_iniziale, data_saldo_iniziale FROM conti_correnti
+             WHERE saldo_iniziale IS NOT NULL AND data_saldo_iniziale <= DATE '2024-06-15'),
+mv AS (SELECT DISTINCT * FROM movimenti),
+d AS (
+  SELECT a.id, m.data_pagamento AS giorno, a.saldo_iniziale,
+         sum(CASE WHEN m.tipo_movimento = 'entrata' AND m.pagato THEN {_VALUE_SQL}
+                  WHEN m.tipo_movimento = 'uscita' THEN -({_VALUE_SQL}) ELSE 0 END) AS netto
+  FROM acc a JOIN mv m ON m.id_conto_corrente = a.id AND m.metodo_pagamento = 'conto corrente'
+   AND m.data_pagamento BETWEEN a.data_saldo_iniziale AND DATE '2024-06-15'
+  GROUP BY 1, 2, 3)
+SELECT id, giorno, CAST(netto AS DECIMAL(38,5)) AS movimento_netto,
+       CAST(saldo_iniziale + sum(netto) OVER (PARTITION BY id ORDER BY giorno) AS DECIMAL(38,5)) AS saldo
+FROM d
+"""

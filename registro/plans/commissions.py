@@ -82,10 +82,12 @@ def price_client_months(
         F.col("ragione_sociale_appaltante").alias("committente"),
         "commerciale",
     )
+    # The three per-client-month inputs share their partitioning, so they are
+    # joined to each other first; the contracts lookup comes last.
     priced = (
-        headcount.join(clients, "id_committente")
-        .join(invoice_facts(invoices), MONTH_KEY, "left")
+        headcount.join(invoice_facts(invoices), MONTH_KEY, "left")
         .join(paid_facts(month_flags), MONTH_KEY, "left")
+        .join(clients, "id_committente")
         .filter(_single_invoice_guard())
     )
     pagato = F.coalesce(F.col("_pagato"), F.lit(False))
