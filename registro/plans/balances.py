@@ -282,7 +282,7 @@ def run_account_validation(
     accounts = read_table(spark, base, "conti_correnti")
     tagged = validate_accounts(accounts, fiscal_year, as_of)
     bad = accounts.join(tagged.filter(~F.col("valid")).select("id", "err"), "id")
-    bad.write.mode("overwrite").parquet(quarantine or work_path(spark, "account_quarantine"))
+    bad.write.mode("errorifexists").parquet(quarantine or work_path(spark, "account_quarantine"))
     return tagged
 
 

@@ -46,16 +46,21 @@ def clean_movements(classified: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def quarantined_movements(classified: DataFrame, columns: list[str]) -> DataFrame:
-    return classified.filter(F.col("_motivo").isNotNull()).select(*columns, F.col("_motivo").alias("motivo"))
+    return classified.filter(F.col("_motivo").isNotNull()).select(
+        *columns, F.col("_motivo").alias("motivo"), "anno", "mese")
 
 
 def ingest_movements(spark: SparkSession, movements: DataFrame, accounts: DataFrame,
                      clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows (partitioned by anno, mese) and quarantined rows; return the clean table."""
+    """Write clean and quarantined rows, both partitioned by anno and mese; return the clean table.
+
+    Each run replaces only the month partitions it writes, so a rerun on the
+    same input leaves both tables as they were.
+    """
     classified = classify_movements(movements, accounts)
     clean = clean_movements(classified, movements.columns)
     write_table(clean, clean_path, ["anno", "mese"])
-    quarantined_movements(classified, movements.columns).write.mode("overwrite").parquet(quarantine_path)
+    write_table(quarantined_movements(classified, movements.columns), quarantine_path, ["anno", "mese"])
     return spark.read.schema(clean.schema).parquet(clean_path).select(*clean.columns)
 
 

@@ -48,9 +48,9 @@ def csv_lines(df: DataFrame, columns: Sequence[str] | None = None, order: Sequen
 
 
 def write_csv_lines(spark: SparkSession, lines: DataFrame, out: str | None, name: str = "csv") -> DataFrame:
-    """Write the lines as text files under ``out`` and return them read back."""
+    """Write the lines as text files under ``out`` (a new folder) and return them read back."""
     path = out or work_path(spark, name)
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str | None = None) -> None:
     """Write ``df`` as Parquet, partitioned by ``partition_by``.
 
-    With mode ``overwrite`` and partition columns, only the partitions present
-    in ``df`` are replaced; the others stay as they are. Rows are rebalanced on
+    A partitioned table is written in dynamic overwrite mode: only the
+    partitions present in ``df`` are replaced, the others stay as they are.
+    An unpartitioned table must go to a new folder unless ``mode`` says otherwise. Rows are rebalanced on
     the partition columns first, so adaptive execution sizes the write tasks:
     small partitions share a task, a large one is split over several, and
     each task writes few, well-sized files instead of one per partition.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode or ("overwrite" if partition_by else "errorifexists"))
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -47,4 +48,4 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
 
 def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write a one-column frame of text lines as text files, one line per row."""
-    lines.select(F.col(column)).write.mode("overwrite").text(path)
+    lines.select(F.col(column)).write.mode("errorifexists").text(path)

@@ -83,7 +83,7 @@ def stream_movement_ingest(
     )
     run_available(
         quarantined_movements(classified, columns).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{root}/quarantine"),
+        .partitionBy("anno", "mese").option("path", f"{root}/quarantine"),
         f"{root}/checkpoint_quarantine", "movement_quarantine",
     )
     schema = T.StructType(MOVIMENTI.fields + [T.StructField("anno", T.IntegerType()),

@@ -17,6 +17,7 @@ MARCH_FIRST, MARCH_LAST = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
 
 
 def contracts(spark, ids, rep="Rossi", prov="RM"):
+    # Clients, contacts and IBANs below are made up for the test.
     return spark.createDataFrame(
         [(i, f"Cliente {i:02d}", rep, prov, "Resp", "06 1", f"c{i}@x.test", None) for i in ids], S.CONTRACTS)
 

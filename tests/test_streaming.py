@@ -22,6 +22,7 @@ def land(df, landing):
 
 
 def _move(id_, acct, tipo, pagato, importo, day, created):
+    # Movements made up for the test.
     return (id_, acct, tipo, "conto corrente", pagato, importo, D("1.000"), day, None, created)
 
 
