@@ -58,6 +58,13 @@ def page(df: DataFrame, params: Mapping, n: int = DEFAULT_PAGE_SIZE, tie: str |
     return page_oldest(df, cursor, n, tie, col)
 
 
+def order_by(df: DataFrame, col: str, direction: str = "asc") -> DataFrame:
+    """Sort on one column with PostgreSQL's NULL placement: NULLs last ascending, first descending."""
+    if direction.lower() == "desc":
+        return df.orderBy(F.col(col).desc_nulls_first())
+    return df.orderBy(F.col(col).asc_nulls_last())
+
+
 # --- whole-table pagination -------------------------------------------------
 
 def _advance(fill: int, count: int, n: int) -> tuple[int, int, int]:

@@ -108,11 +108,17 @@ OUTPUT = ["id_committente", "committente", "tot_dipendenti_attivi", "provvigione
 
 def sales_commissions(
     contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame,
-    anno: int, mese: int, rep: str | None = None,
+    anno: int, mese: int, rep: str | None = None, where: Column | None = None,
 ) -> DataFrame:
-    """Commission report for one month, by headcount descending then client name."""
+    """Commission report for one month, by headcount descending then client name.
+
+    ``rep`` keeps one sales rep's clients; ``where`` is any further condition
+    on the contracts columns.
+    """
     if rep is not None:
         contracts = contracts.filter(F.col("commerciale") == F.lit(rep))
+    if where is not None:
+        contracts = contracts.filter(where)
     month = (F.col("anno") == anno) & (F.col("mese") == mese)
     headcount = headcount_in_month(employee, anno, mese).select(
         "id_committente", F.lit(anno).alias("anno"), F.lit(mese).alias("mese"), "attivi"

@@ -22,11 +22,17 @@ def invoiced_unpaid() -> Column:
 
 def unpaid_clients(
     contracts: DataFrame, employee: DataFrame, month_flags: DataFrame, anno: int, mese: int,
-    rep: str | None = None,
+    rep: str | None = None, where: Column | None = None,
 ) -> DataFrame:
-    """One row per active client unpaid in the month, sorted by name."""
+    """One row per active client unpaid in the month, sorted by name.
+
+    ``rep`` keeps one sales rep's clients; ``where`` is any further condition
+    on the contracts columns.
+    """
     if rep is not None:
         contracts = contracts.filter(F.col("commerciale") == F.lit(rep))
+    if where is not None:
+        contracts = contracts.filter(where)
     active = employee.filter(active_in_month(anno, mese)).select("id_committente")
     unpaid = month_flags.filter((F.col("anno") == anno) & (F.col("mese") == mese) & invoiced_unpaid())
     return (

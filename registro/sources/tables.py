@@ -65,6 +65,28 @@ def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
 
+def tag_union(tables: dict[str, DataFrame], tag: str = "societa") -> DataFrame:
+    """Same-shaped tables, one per company, as one table with the company in column ``tag``."""
+    parts = [df.withColumn(tag, F.lit(name)) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def scan_company(tables: dict[str, DataFrame] | DataFrame, company: str, tag: str = "societa") -> DataFrame:
+    """The rows of one company's table, picked by parameter instead of by table name.
+
+    Given the tagged union (or the per-company tables), the choice is a filter
+    on the tag, which partition pruning turns into reading that company's files
+    when the union is stored partitioned by ``tag``.
+    """
+    union = tag_union(tables, tag) if isinstance(tables, dict) else tables
+    return union.filter(F.col(tag) == F.lit(company)).drop(tag)
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
+    """A small constant relation (a lookup list written in the query), with an explicit schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def null_in_filled(df: DataFrame, name: str) -> F.Column:
     """True for rows with a NULL in a column the table promises to fill."""
     cols = FILLED.get(name, ())

@@ -262,3 +262,24 @@ def test_duplicate_movements_compare_copies(spark):
     counts = {r["relazione"]: (r["righe_orfane"], r["chiavi_orfane"]) for r in orphans.collect()}
     assert counts["movimenti.id_conto_corrente"] == (4, 1) and counts["paghe.id_dipendente"] == (0, 0)
     assert len(counts) == 8
+
+
+def test_order_by_null_placement_and_company_tables(spark):
+    from registro.operators.paging import order_by
+    from registro.sources.tables import inline_table, scan_company, tag_union
+
+    df = inline_table(spark, [(2,), (None,), (1,)], "x int")
+    assert [r["x"] for r in order_by(df, "x").collect()] == [1, 2, None]
+    assert [r["x"] for r in order_by(df, "x", "desc").collect()] == [None, 2, 1]
+    docs = {"alfa": inline_table(spark, [(1, 10)], "id_committente long, numero_in_cartella int"),
+            "beta": inline_table(spark, [(2, 20), (3, 30)], "id_committente long, numero_in_cartella int")}
+    assert [r["id_committente"] for r in scan_company(docs, "beta").orderBy("id_committente").collect()] == [2, 3]
+    assert scan_company(tag_union(docs), "gamma").count() == 0
+
+
+def test_caller_predicate_narrows_unpaid_clients(spark):
+    heads = {1: 1, 2: 1}
+    month_flags = flags(spark, [(1, 1, 0), (2, 1, 0)])
+    got = unpaid.unpaid_clients(contracts(spark, heads), employees(spark, heads), month_flags, 2024, 3,
+                                where=F.col("email_referente") == "c2@x.test").collect()
+    assert [r["id_committente"] for r in got] == [2]
