@@ -57,10 +57,15 @@ def ingest_movements(spark: SparkSession, movements: DataFrame, accounts: DataFr
     Each run replaces only the month partitions it writes, so a rerun on the
     same input leaves both tables as they were.
     """
-    classified = classify_movements(movements, accounts)
-    clean = clean_movements(classified, movements.columns)
-    write_table(clean, clean_path, ["anno", "mese"])
-    write_table(quarantined_movements(classified, movements.columns), quarantine_path, ["anno", "mese"])
+    # Both outputs come from one classification; it is persisted so the input
+    # is scanned and de-duplicated once (lost blocks are recomputed from lineage).
+    classified = classify_movements(movements, accounts).persist()
+    try:
+        clean = clean_movements(classified, movements.columns)
+        write_table(clean, clean_path, ["anno", "mese"])
+        write_table(quarantined_movements(classified, movements.columns), quarantine_path, ["anno", "mese"])
+    finally:
+        classified.unpersist()
     return spark.read.schema(clean.schema).parquet(clean_path).select(*clean.columns)
 
 

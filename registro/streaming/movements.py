@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from registro.functions import fiscal_cutoff
 from registro.plans.balances import DIFF, PLAIN, PLAIN_MESSAGES, account_error, movement_value
-from registro.plans.ingest import classify_movements, clean_movements, quarantined_movements
+from registro.plans.ingest import classify_movements
 from registro.sources.schemas import MOVIMENTI
 from registro.streaming.common import file_stream, latest_snapshot, run_available, snapshot_sink, use_rocksdb_state
 
@@ -64,28 +64,41 @@ def stream_account_balances(
     return balances_from_sums(accounts, latest_snapshot(spark, f"{root}/sums", SUMS_SCHEMA), fiscal_year, as_of)
 
 
+CLEAN, QUARANTINE = "pulito", "quarantena"
+INGESTED_SCHEMA = T.StructType(MOVIMENTI.fields + [
+    T.StructField("motivo", T.StringType()), T.StructField("stato", T.StringType()),
+    T.StructField("anno", T.IntegerType()), T.StructField("mese", T.IntegerType()),
+])
+
+
 def stream_movement_ingest(
     spark: SparkSession, landing: str, accounts: DataFrame, root: str, max_files: int | None = None,
 ) -> DataFrame:
-    """Ingest the movement files landed so far into clean (by anno, mese) and quarantine tables.
+    """Ingest the movement files landed so far; return the clean rows.
 
-    Both outputs are file sinks with their own commit logs, so a restart
-    neither loses nor repeats a row. Returns the clean table.
+    One streaming query de-duplicates and classifies each movement once and
+    appends it to ``root/movimenti`` partitioned by ``stato`` (clean or
+    quarantined), ``anno`` and ``mese``. The file sink's commit log makes the
+    append exactly-once across restarts; ``ingested_movements`` reads either
+    part back through that log.
     """
     use_rocksdb_state(spark)
     columns = MOVIMENTI.fieldNames()
     classified = classify_movements(file_stream(spark, landing, MOVIMENTI, max_files), accounts)
-    clean = clean_movements(classified, columns)
-    run_available(
-        clean.writeStream.format("parquet").outputMode("append").partitionBy("anno", "mese")
-        .option("path", f"{root}/clean"),
-        f"{root}/checkpoint_clean", "movement_ingest",
+    out = classified.select(
+        *columns, F.col("_motivo").alias("motivo"),
+        F.when(F.col("_motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("stato"),
+        "anno", "mese",
     )
     run_available(
-        quarantined_movements(classified, columns).writeStream.format("parquet").outputMode("append")
-        .partitionBy("anno", "mese").option("path", f"{root}/quarantine"),
-        f"{root}/checkpoint_quarantine", "movement_quarantine",
+        out.writeStream.format("parquet").outputMode("append").partitionBy("stato", "anno", "mese")
+        .option("path", f"{root}/movimenti"),
+        f"{root}/checkpoint", "movement_ingest",
     )
-    schema = T.StructType(MOVIMENTI.fields + [T.StructField("anno", T.IntegerType()),
-                                              T.StructField("mese", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{root}/clean").select(*columns, "anno", "mese")
+    return ingested_movements(spark, root).select(*columns, "anno", "mese")
+
+
+def ingested_movements(spark: SparkSession, root: str, stato: str = CLEAN) -> DataFrame:
+    """Clean (or quarantined, with ``motivo``) rows written by ``stream_movement_ingest``."""
+    rows = spark.read.schema(INGESTED_SCHEMA).parquet(f"{root}/movimenti")
+    return rows.filter(F.col("stato") == stato).drop("stato")

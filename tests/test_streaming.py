@@ -62,7 +62,7 @@ def test_ingest_stream_exactly_once(spark, scratch):
          landing)
     clean = SM.stream_movement_ingest(spark, landing, accounts, root)
     assert sorted((r["id"], r["anno"], r["mese"]) for r in clean.collect()) == [(1, 2024, 1), (4, 2024, 2)]
-    reasons = {r["id"]: r["motivo"] for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()}
+    reasons = {r["id"]: r["motivo"] for r in SM.ingested_movements(spark, root, SM.QUARANTINE).collect()}
     assert reasons == {2: I.UNKNOWN_ACCOUNT, 3: I.MISSING_DATE}
 
 
