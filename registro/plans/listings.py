@@ -5,7 +5,7 @@ Python worker per task, no shuffle). The parser only walks the markup and
 returns the raw text of each listing's heading, time and location; splitting
 the heading and cleaning white space are Spark column expressions.
 
-Selection follows the page script it replaces: every ``li`` below a ``ul``
+Selection rules: every ``li`` below a ``ul``
 whose classes include ``items_listing``; inside it, the text of every
 ``article div.item_list_inner div.item_description h2 a`` (concatenated), of
 ``time`` and of ``span.item_location`` under ``span.item_info``. A missing

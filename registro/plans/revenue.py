@@ -1,8 +1,8 @@
 """Revenue per active client and per region.
 
 Monthly revenue lists each active client with the month's fee and VAT (NULL or
-missing read as 0) and its paid flag. Left joins to the month's invoice and
-flag rows keep the source's behaviour of one output row per matching row.
+missing read as 0) and its paid flag. The month's invoice and flag rows are
+left-joined as they are, so a repeated row gives one output row per match.
 
 Regional revenue maps clients to regions through the province dimension
 (de-duplicated first, since a province may be listed twice) and lists every

@@ -1,8 +1,8 @@
 """Declared schemas of the raw tables, and the columns each promises to fill.
 
 Money is decimal(18,2), quantities decimal(12,3), instants UTC timestamps.
-Flags coming from the source system as 0/1 stay integers; true booleans stay
-booleans, so no comparison ever mixes the two.
+Flags stored as 0/1 stay integers; true booleans stay booleans, so no
+comparison ever mixes the two.
 """
 
 from __future__ import annotations
