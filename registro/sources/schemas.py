@@ -62,7 +62,7 @@ APPUNTAMENTI = _schema(
 LISTING_PAGES = _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S))
 PROVINCE = _schema(("sigla", S), ("regione", S), ("macroregione", S))
 
-# Shared tables some reports take their stand-in inputs from.
+# Other tables the library reads with a declared schema.
 REGION = _schema(("r_regionkey", I), ("r_name", S))
 NATION = _schema(("n_nationkey", I), ("n_name", S), ("n_regionkey", I))
 ORDERS = _schema(
