@@ -283,3 +283,25 @@ def test_caller_predicate_narrows_unpaid_clients(spark):
     got = unpaid.unpaid_clients(contracts(spark, heads), employees(spark, heads), month_flags, 2024, 3,
                                 where=F.col("email_referente") == "c2@x.test").collect()
     assert [r["id_committente"] for r in got] == [2]
+
+
+def test_since_windows(spark):
+    from registro.operators.filters import created_after, since
+
+    now = dt.datetime(2024, 12, 31, 12, 0, 0)  # a Tuesday
+    # Instants made up for the test around the window starts.
+    stamps = [dt.datetime(2024, 12, 28, 12, 0, 0), dt.datetime(2024, 12, 28, 11, 59, 59),
+              dt.datetime(2024, 12, 30, 0, 0, 0), dt.datetime(2024, 12, 29, 23, 59, 59),
+              dt.datetime(2024, 12, 1), dt.datetime(2024, 1, 1), dt.datetime(2023, 12, 31), dt.datetime(2025, 1, 2)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)] + [(99, None)], "id long, created_at timestamp")
+
+    def ids(cond):
+        return sorted(r["id"] for r in df.filter(cond).collect())
+
+    assert ids(since("created_at", now, last=dt.timedelta(hours=72))) == [0, 2, 3, 7]
+    assert ids(since("created_at", now, this="week")) == [2, 7]
+    assert ids(since("created_at", now, this="day")) == [7]
+    assert ids(since("created_at", now, this="month")) == [0, 1, 2, 3, 4, 7]
+    assert ids(since("created_at", now, this="year")) == [0, 1, 2, 3, 4, 5, 7]
+    assert ids(created_after({"created_after": dt.datetime(2024, 12, 30)})) == [2, 7]
+    assert created_after({}) is None
