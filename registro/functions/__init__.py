@@ -4,10 +4,14 @@ from registro.functions.core import (
     first_error,
     fiscal_cutoff,
     greatest_strict,
+    instant,
     least_strict,
     month_first_day,
     month_last_day,
     month_range,
+    utc_date,
+    utc_instant,
+    utc_text,
     zero_if_null,
 )
 
@@ -15,9 +19,13 @@ __all__ = [
     "first_error",
     "fiscal_cutoff",
     "greatest_strict",
+    "instant",
     "least_strict",
     "month_first_day",
     "month_last_day",
     "month_range",
+    "utc_date",
+    "utc_instant",
+    "utc_text",
     "zero_if_null",
 ]

@@ -49,6 +49,32 @@ def month_last_day(anno: Column | str, mese: Column | str) -> Column:
     return F.last_day(month_first_day(anno, mese))
 
 
+def instant(value: dt.datetime) -> Column:
+    """A timestamp literal; a naive ``value`` is read as UTC, whatever the session zone."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast(T.TimestampType())
+
+
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session zone."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_text(col: Column | str, session_zone: str) -> Column:
+    """An instant as UTC wall-clock text (fraction only when not zero), whatever the session zone."""
+    col = F.col(col) if isinstance(col, str) else col
+    wall = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), col.cast("timestamp_ntz"))
+    return wall.cast("string")
+
+
+def utc_instant(wall_clock: Column | str, session_zone: str) -> Column:
+    """A zone-less timestamp (UTC wall clock) as an instant, whatever the session zone."""
+    col = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_zone), col).cast("timestamp")
+
+
 def greatest_strict(*cols: Column) -> Column:
     """Largest value, or NULL when any argument is NULL (Spark's skips NULLs)."""
     guard = None

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registro.plans.accounts import instant
+from registro.functions import instant
 
 
 def project(df: DataFrame, fields: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
@@ -84,8 +84,19 @@ def since(col: str, now: dt.datetime, last: dt.timedelta | None = None, this: st
     """
     if last is not None:
         return F.col(col) >= instant(now - last)
-    unit = {"day": "day", "week": "week", "month": "month", "year": "year"}[this]
-    return F.col(col) >= F.date_trunc(unit, instant(now))
+    return F.col(col) >= instant(period_start(now, this))
+
+
+def period_start(now: dt.datetime, this: str) -> dt.datetime:
+    """Start of ``now``'s day, Monday-based week, month or year (``now`` in UTC)."""
+    day = now.replace(hour=0, minute=0, second=0, microsecond=0)
+    starts = {
+        "day": day,
+        "week": day - dt.timedelta(days=day.weekday()),
+        "month": day.replace(day=1),
+        "year": day.replace(month=1, day=1),
+    }
+    return starts[this]
 
 
 def active_during(start: str, end: str, lo, hi) -> Column:

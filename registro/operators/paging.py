@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registro.plans.accounts import instant
+from registro.functions import instant
 
 DEFAULT_PAGE_SIZE = 5
 
@@ -102,7 +102,7 @@ def _numbering(n: int, starts: dict[int, tuple[int, int]]):
                 fill, closed_before = starts[int(b["_pid"].iloc[0])]
                 page_no = closed_before + 1
             pages, positions, instants = [], [], []
-            for ts, c in zip(b["_t"], b["_count"]):
+            for ts, c in zip(b["_t"].tolist(), b["_count"].tolist()):
                 take, new_fill, done = _advance(fill, int(c), n)
                 for k in range(take):
                     pages.append(page_no)
@@ -111,14 +111,16 @@ def _numbering(n: int, starts: dict[int, tuple[int, int]]):
                 fill = new_fill
                 page_no += done
             if pages:
-                yield pd.DataFrame({"pagina": pages, "posizione": positions, "created_at": instants})
+                yield pd.DataFrame({"pagina": pages, "posizione": positions, "_micros": instants})
     return run
 
 
+# Instants cross into pandas as epoch microseconds: exact, and free of the
+# session zone's daylight-saving ambiguities.
 PAGES_SCHEMA = T.StructType([
     T.StructField("pagina", T.LongType()),
     T.StructField("posizione", T.IntegerType()),
-    T.StructField("created_at", T.TimestampType()),
+    T.StructField("_micros", T.LongType()),
 ])
 
 
@@ -132,7 +134,8 @@ def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = T
     """
     spark = df.sparkSession
     order = F.col("_t").desc() if descending else F.col("_t").asc()
-    instants = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_t")).agg(F.count(F.lit(1)).alias("_count"))
+    instants = df.filter(F.col(col).isNotNull()).groupBy(F.unix_micros(F.col(col)).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_count"))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Checkpointed so both passes see the same range partitioning.
     ordered = (
@@ -149,4 +152,5 @@ def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = T
         starts[pid] = (fill, closed)
         end, done = by_pid[pid][fill]
         fill, closed = end, closed + done
-    return ordered.mapInPandas(_numbering(n, starts), PAGES_SCHEMA)
+    numbered = ordered.mapInPandas(_numbering(n, starts), PAGES_SCHEMA)
+    return numbered.select("pagina", "posizione", F.timestamp_micros("_micros").alias("created_at"))

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def instant(value: dt.datetime) -> Column:
-    """A timestamp literal read in the session time zone (UTC for this library)."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+from registro.functions import instant
 
 
 def blocking_codes(codes: DataFrame, now: dt.datetime, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registro.functions import utc_date
 from registro.operators.calendar import date_bounds, label_periods, period_days, periods
 from registro.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def _dated_rows(appointments: DataFrame, *keys: Column) -> DataFrame:
         *[zero.alias(n) for n in COUNTERS[1:]], F.lit(1).cast("long").alias("_b"), zero.alias("_a"),
     )
     held = appointments.filter(F.col("data_appt").isNotNull()).select(
-        *keys, F.to_date("data_appt").alias("giorno"), zero.alias("presi"),
+        *keys, utc_date("data_appt").alias("giorno"), zero.alias("presi"),
         *[c.alias(n) for c, n in zip(_outcome_flags(), COUNTERS[1:])],
         zero.alias("_b"), F.lit(1).cast("long").alias("_a"),
     )
@@ -70,7 +71,7 @@ def funnel_bounds(daily: DataFrame) -> DataFrame:
 
 def period_calendar(appointments: DataFrame) -> DataFrame:
     """Padded months and work weeks covering the appointment dates, with Italian labels."""
-    days = appointments.select(F.col("data_presa_appt").alias("b"), F.to_date("data_appt").alias("a"))
+    days = appointments.select(F.col("data_presa_appt").alias("b"), utc_date("data_appt").alias("a"))
     cal = label_periods(periods(date_bounds(days, F.col("b"), F.col("a"))))
     return cal.select("livello_dettaglio", "data_inizio", "data_fine", "nome_mese", "tra_mesi", "etichetta")
 
@@ -136,7 +137,7 @@ def run_appointment_funnel_by_rep(spark: SparkSession, base: str) -> DataFrame:
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 _CALENDAR_SQL = """
-d AS (SELECT data_presa_appt AS b, CAST(data_appt AS DATE) AS a FROM appuntamenti),
+d AS (SELECT data_presa_appt AS b, CAST(timezone('UTC', data_appt) AS DATE) AS a FROM appuntamenti),
 bounds AS (SELECT CASE WHEN min(b) IS NOT NULL AND min(a) IS NOT NULL THEN least(min(b), min(a)) END AS lo,
                   CASE WHEN max(b) IS NOT NULL AND max(a) IS NOT NULL THEN greatest(max(b), max(a)) END AS hi
            FROM d),
@@ -177,17 +178,17 @@ SELECT year(p.data_inizio)::INTEGER AS anno_inizio, year(p.data_fine)::INTEGER A
        p.data_inizio, p.data_fine, p.livello_dettaglio,
        (SELECT count(*) FROM appuntamenti x WHERE x.data_presa_appt BETWEEN p.data_inizio AND p.data_fine)::BIGINT
          AS tot_appt_presi,
-       (SELECT count(*) FROM appuntamenti x WHERE CAST(x.data_appt AS DATE) BETWEEN p.data_inizio AND p.data_fine
+       (SELECT count(*) FROM appuntamenti x WHERE CAST(timezone('UTC', x.data_appt) AS DATE) BETWEEN p.data_inizio AND p.data_fine
          AND x.esito <> 'in attesa di esito')::BIGINT AS tot_appt_esitati,
-       (SELECT count(*) FROM appuntamenti x WHERE CAST(x.data_appt AS DATE) BETWEEN p.data_inizio AND p.data_fine
+       (SELECT count(*) FROM appuntamenti x WHERE CAST(timezone('UTC', x.data_appt) AS DATE) BETWEEN p.data_inizio AND p.data_fine
          AND x.esito = 'in attesa di esito')::BIGINT AS tot_appt_non_esitati,
-       (SELECT count(*) FROM appuntamenti x WHERE CAST(x.data_appt AS DATE) BETWEEN p.data_inizio AND p.data_fine
+       (SELECT count(*) FROM appuntamenti x WHERE CAST(timezone('UTC', x.data_appt) AS DATE) BETWEEN p.data_inizio AND p.data_fine
          AND x.esito = 'firma precontratto')::BIGINT AS tot_appt_firma_precontratto,
-       (SELECT count(*) FROM appuntamenti x WHERE CAST(x.data_appt AS DATE) BETWEEN p.data_inizio AND p.data_fine
+       (SELECT count(*) FROM appuntamenti x WHERE CAST(timezone('UTC', x.data_appt) AS DATE) BETWEEN p.data_inizio AND p.data_fine
          AND x.esito = 'inviato preventivo')::BIGINT AS tot_appt_preventivo_inviato,
-       (SELECT count(*) FROM appuntamenti x WHERE CAST(x.data_appt AS DATE) BETWEEN p.data_inizio AND p.data_fine
+       (SELECT count(*) FROM appuntamenti x WHERE CAST(timezone('UTC', x.data_appt) AS DATE) BETWEEN p.data_inizio AND p.data_fine
          AND x.esito = 'interessato')::BIGINT AS tot_appt_interessato,
-       (SELECT count(*) FROM appuntamenti x WHERE CAST(x.data_appt AS DATE) BETWEEN p.data_inizio AND p.data_fine
+       (SELECT count(*) FROM appuntamenti x WHERE CAST(timezone('UTC', x.data_appt) AS DATE) BETWEEN p.data_inizio AND p.data_fine
          AND x.esito IN ('rinviato', 'non presente'))::BIGINT AS tot_appt_rinviato_o_non_presente,
        p.nome_mese, p.tra_mesi AS settimana_lavorativa_e_tra_mesi,
        p.etichetta_settimana AS etichetta_settimana_lavorativa,
@@ -202,7 +203,7 @@ WITH r AS (
          0 AS interessato, 0 AS rinviato_o_non_presente
   FROM appuntamenti WHERE data_presa_appt IS NOT NULL
   UNION ALL
-  SELECT commerciale, year(CAST(data_appt AS DATE))::INTEGER, month(CAST(data_appt AS DATE))::INTEGER, 0,
+  SELECT commerciale, year(CAST(timezone('UTC', data_appt) AS DATE))::INTEGER, month(CAST(timezone('UTC', data_appt) AS DATE))::INTEGER, 0,
          CASE WHEN esito IS NOT NULL AND esito <> 'in attesa di esito' THEN 1 ELSE 0 END,
          CASE WHEN esito = 'in attesa di esito' THEN 1 ELSE 0 END,
          CASE WHEN esito = 'firma precontratto' THEN 1 ELSE 0 END,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from registro.functions import utc_text
 from registro.session import work_path
 
 
@@ -28,6 +29,8 @@ def _as_text(df: DataFrame, name: str) -> Column:
     col = F.col(name)
     if isinstance(dtype, T.BooleanType):
         return F.when(col, F.lit("true")).when(~col, F.lit("false"))
+    if isinstance(dtype, T.TimestampType):
+        return utc_text(col, df.sparkSession.conf.get("spark.sql.session.timeZone"))
     return col.cast("string")
 
 

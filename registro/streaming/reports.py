@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registro.plans.accounts import instant
+from registro.functions import instant
 from registro.plans.activity import MONTH_KEY
 from registro.plans.appointments import COUNTERS, daily_counters, funnel_from_daily
 from registro.plans.confirmations import ATTENDANCE, INVOICE, PAYMENT

@@ -50,3 +50,23 @@ def test_pages_over_unique_instants_concatenate_to_the_sort(spark, minutes, n):
     assert walked == sorted((t for _, t in rows), reverse=True)
     numbered = sorted(paging.paginate_all(df, n, partitions=3).collect(), key=lambda r: (r["pagina"], r["posizione"]))
     assert [r["created_at"] for r in numbered] == walked
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from registro.plans import lookups
+    from registro.sources.csv import csv_lines
+    from registro.sources.tables import read_table
+
+    base = sf_dir("sf0.001")
+    runs = [appointments.run_appointment_funnel, appointments.run_period_calendar, lookups.run_paginate_all,
+            lookups.run_recent_movements, lookups.run_page_newest,
+            lambda s, b: csv_lines(read_table(s, b, "contracts"))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [_rows(run(spark, base)) for run in runs]
+        assert results["UTC"] == results["America/Los_Angeles"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
