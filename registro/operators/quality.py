@@ -12,6 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` hash-partitioned and sorted on ``keys``.
+
+    A sort-based aggregate on the same keys (de-duplication or per-key
+    comparison of whole rows, whose text columns keep it off the hash path)
+    then needs no further shuffle or sort: whole rows move once.
+    """
+    return df.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def dedupe(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``; for copies that are equal in every column, which one is immaterial."""
+    return clustered(df, [key]).dropDuplicates([key])
+
+
 def all_equal(cols: Sequence[str]) -> Column:
     """Aggregate: true when every row of the group is equal on ``cols``, NULL equal to NULL.
 
@@ -31,7 +46,7 @@ def repeated_keys(df: DataFrame, key: Sequence[str], compare: Sequence[str], cou
     """Each key carried by two or more rows, with the row count and whether the rows agree on ``compare``."""
     same = all_equal(compare)
     return (
-        df.groupBy(*key)
+        clustered(df, key).groupBy(*key)
         .agg(F.count(F.lit(1)).alias(count_name), (~same if negate else same).alias(same_name))
         .filter(F.col(count_name) >= 2)
     )

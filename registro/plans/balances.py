@@ -6,8 +6,9 @@ whose opening data make that impossible keep their row, tagged with the first
 rule they fail.
 
 Plan: movements are filtered at the scan (method, date bound), de-duplicated
-by id (re-sent copies are identical), and reduced to one net value per account
-and payment day before anything is joined. The join to accounts then moves at
+by id (re-sent copies are identical; rows are shuffled and sorted by id once),
+and reduced to one net value per account and payment day before anything is
+joined. The join to accounts then moves at
 most one row per account-day, so an account holding a large share of all
 movements does not land in one task. Several fiscal years are answered by
 conditional sums in that same single pass.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registro.functions import first_error, fiscal_cutoff, zero_if_null
+from registro.operators.quality import dedupe
 from registro.session import work_path
 from registro.sources.sinks import write_and_read
 from registro.sources.tables import read_table
@@ -102,7 +104,7 @@ def daily_net(movements: DataFrame, encoding: MovementEncoding, last_day: dt.dat
         & (F.col("data_pagamento") <= F.lit(last_day))
     ).select("id", "id_conto_corrente", "data_pagamento", movement_value(encoding).alias("valore"))
     return (
-        counted.dropDuplicates(["id"])
+        dedupe(counted, "id")
         .groupBy("id_conto_corrente", "data_pagamento")
         .agg(F.sum("valore").alias("valore"))
     )
@@ -242,7 +244,7 @@ def monthly_account_flows(movements: DataFrame, encoding: MovementEncoding = PLA
     )
     zero = F.lit(0).cast(DIFF)
     return (
-        counted.dropDuplicates(["id"])
+        dedupe(counted, "id")
         .groupBy("id_conto_corrente", "anno", "mese")
         .agg(
             F.coalesce(F.sum("_in"), zero).cast(DIFF).alias("entrate"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registro.operators.quality import dedupe
 from registro.session import work_path
 from registro.sources.sinks import write_table
 from registro.sources.tables import read_table
@@ -28,7 +29,10 @@ MISSING_DATE = "data mancante"
 def classify_movements(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     """De-duplicated movements with ``anno``, ``mese`` and ``_motivo`` (NULL for clean rows)."""
     known = accounts.select(F.col("id").alias("id_conto_corrente")).distinct().withColumn("_known", F.lit(True))
-    tagged = movements.dropDuplicates(["id"]).join(known, "id_conto_corrente", "left")
+    # A stream keeps the ids it has seen in its state; a batch clusters by id
+    # so whole rows are shuffled and sorted once.
+    rows = movements.dropDuplicates(["id"]) if movements.isStreaming else dedupe(movements, "id")
+    tagged = rows.join(known, "id_conto_corrente", "left")
     reason: Column = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_ACCOUNT))
         .when(F.col("data_pagamento").isNull(), F.lit(MISSING_DATE))
