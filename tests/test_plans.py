@@ -2,13 +2,15 @@
 pages are parsed, and filters and column pruning reaching the Parquet scan."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from registro.plans import (
-    accounts, activity, appointments, balances, collection, commissions, confirmations, ingest, listings, lookups,
+    accounts, activity, appointments, balances, collection, commissions, confirmations, listings, lookups,
     payroll, quality, revenue, scorecard, unpaid,
 )
 from registro.sources.tables import read_table
@@ -104,16 +106,10 @@ def test_balance_join_moves_daily_rows(spark):
     assert plan.index("Keys [2]: [id_conto_corrente") < plan.rindex("Join")
 
 
-def test_reset_and_membership_plans(spark):
-    base = sf_dir("sf0.001")
-    events = read_table(spark, base, "events")
-    from pyspark.sql import functions as F
-
-    codes = events.select(F.col("user_id").cast("string").alias("email"), F.lit(False).alias("usato"),
-                          F.col("ts").cast("timestamp").alias("created_at"))
-    import datetime as dt
-
+def test_reset_plan_is_an_anti_join(spark):
+    codes = read_table(spark, sf_dir("sf0.001"), "events").select(
+        F.col("user_id").cast("string").alias("email"), F.lit(False).alias("usato"),
+        F.col("ts").cast("timestamp").alias("created_at"))
     plan = plan_text(accounts.reset_eligible_accounts(codes.select("email").distinct(), codes,
                                                       dt.datetime(2024, 1, 30, 12)))
-    assert not any(b in plan for b in FORBIDDEN)
-    assert ingest.UNKNOWN_ACCOUNT == "conto sconosciuto"
+    assert "LeftAnti" in plan and not any(b in plan for b in FORBIDDEN)
