@@ -17,7 +17,11 @@ def blocking_codes(codes: DataFrame, now: dt.datetime, window: dt.timedelta = dt
 
 def reset_eligible_accounts(accounts: DataFrame, codes: DataFrame, now: dt.datetime,
                             email: str | None = None) -> DataFrame:
-    """Accounts with no unused reset code from the last hour (codes after ``now`` also block)."""
+    """Accounts with no unused reset code from the last hour (codes after ``now`` also block).
+
+    An account is identified by its email; rows without one are not accounts.
+    """
+    accounts = accounts.filter(F.col("email").isNotNull())
     if email is not None:
         accounts = accounts.filter(F.col("email") == F.lit(email))
     return accounts.join(blocking_codes(codes, now).select("email"), "email", "left_anti")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,24 +64,46 @@ def stream_month_confirmations(spark: SparkSession, landing: str, root: str,
     return latest.select(*MONTH_KEY, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in FLAGS])
 
 
-CODES_SCHEMA = T.StructType([T.StructField("email", T.StringType()),
-                             T.StructField("_last_unused", T.TimestampType())])
+HOURS_SCHEMA = T.StructType([
+    T.StructField("email", T.StringType()), T.StructField("_ora", T.TimestampType()),
+    T.StructField("_last_unused", T.TimestampType()), T.StructField("batch", T.LongType()),
+])
+
+
+def _append_batch(root: str):
+    """foreachBatch writer: the batch's updated rows become version ``batch=<id>``."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+
+    return write
 
 
 def stream_reset_eligibility(spark: SparkSession, codes: DataFrame, root: str, now: dt.datetime,
                              window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Track a stream of reset codes (email, usato, created_at); return accounts eligible at ``now``.
 
-    Per account only the newest unused code is kept; older codes are forgotten
-    as soon as a newer one arrives, so state is one row per account.
+    State is bounded by event time: codes are kept per account and hour of
+    creation only until the watermark (the newest code seen, less ``window``)
+    passes that hour; each micro-batch publishes the hours it changed. A code
+    older than the watermark cannot block a reset at the stream's present, so
+    forgetting it changes nothing.
     """
-    last = codes.groupBy("email").agg(
-        F.max(F.when(F.col("usato") == F.lit(False), F.col("created_at"))).alias("_last_unused"))
-    run_available(last.writeStream.outputMode("complete").foreachBatch(snapshot_sink(f"{root}/codes")),
+    delay = f"{int(window.total_seconds())} seconds"
+    hourly = (
+        codes.filter(F.col("email").isNotNull()).withWatermark("created_at", delay)
+        .groupBy("email", F.window("created_at", delay).alias("_w"))
+        .agg(F.max(F.when(F.col("usato") == F.lit(False), F.col("created_at"))).alias("_last_unused"))
+        .select("email", F.col("_w.start").alias("_ora"), "_last_unused")
+    )
+    run_available(hourly.writeStream.outputMode("update").foreachBatch(_append_batch(f"{root}/hours")),
                   f"{root}/checkpoint", "reset_eligibility")
-    latest = latest_snapshot(spark, f"{root}/codes", CODES_SCHEMA)
-    blocked = F.col("_last_unused").isNotNull() & (F.col("_last_unused") >= instant(now - window))
-    return latest.filter(~blocked).select("email")
+    versions = spark.read.schema(HOURS_SCHEMA).parquet(f"{root}/hours")
+    # The newest version of each (account, hour); a NULL hour groups as one.
+    newest = F.max("batch").over(Window.partitionBy("email", "_ora"))
+    hours = versions.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest"))
+    blocks = F.col("_last_unused").isNotNull() & (F.col("_last_unused") >= instant(now - window))
+    return hours.groupBy("email").agg(F.bool_or(blocks).alias("_blocked")).filter(~F.col("_blocked")).select("email")
 
 
 def stream_listing_extraction(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
