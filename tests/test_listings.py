@@ -89,3 +89,44 @@ def test_listing_csv_roundtrip(spark, scratch):
     got = sorted(tuple(r) for r in parsed[1:])
     want = sorted(tuple(r) for r in records.drop("page_id").collect())
     assert got == want
+
+
+def _brute_force_records(html: str):
+    """Listing records found with plain regular expressions, for pages laid out like the stored ones."""
+    import html as htmllib
+    import re
+
+    white = "\t\n\x0b\f\r \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+    out = []
+    for block in re.findall(r'<ul class="[^"]*\bitems_listing\b[^"]*">(.*?)</ul>', html or "", re.S):
+        for item in re.split(r"<li\b[^>]*>", block)[1:]:
+            def text(pattern):
+                m = re.search(pattern, item, re.S)
+                return htmllib.unescape(re.sub(r"<[^>]+>", "", m.group(1))) if m else ""
+            heading = text(r'<div class="item_description">.*?<h2[^>]*>.*?<a[^>]*>(.*?)</a>').strip(white)
+            parts = heading.split("-")
+            title = "-".join(parts[:-1])
+            ident = "".join(parts[-1].split("#")[1:])
+            when = text(r'<span class="item_info">.*?<time[^>]*>(.*?)</time>').strip(white)
+            where = re.sub(f"[{white}]+", " ", text(r'<span class="item_location">(.*?)</span>')).strip(white)
+            out.append((title, ident, when, where))
+    return out
+
+
+def test_extraction_matches_brute_force_on_stored_pages(spark):
+    pages = spark.read.parquet(sf_dir() + "/listing_pages.parquet")
+    want = sorted(r for p in pages.collect() for r in _brute_force_records(p["html"]))
+    got = sorted(tuple(r) for r in L.extract_listings(pages).drop("page_id").collect())
+    assert len(got) == len(want) > 0
+    assert got == want
+
+
+def test_location_counts_match_pandas(spark):
+    pages = spark.read.parquet(sf_dir() + "/listing_pages.parquet")
+    records = L.extract_listings(pages)
+    frame = records.toPandas()
+    want = {}
+    for dove, group in frame.groupby("dove"):
+        want[dove] = (group.loc[group["id_annuncio"] != "", "id_annuncio"].nunique(), len(group))
+    got = {r["dove"]: (r["annunci"], r["righe"]) for r in L.listing_counts_by_location(records).collect()}
+    assert got == want

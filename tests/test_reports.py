@@ -305,3 +305,12 @@ def test_since_windows(spark):
     assert ids(since("created_at", now, this="year")) == [0, 1, 2, 3, 4, 5, 7]
     assert ids(created_after({"created_after": dt.datetime(2024, 12, 30)})) == [2, 7]
     assert created_after({}) is None
+
+
+def test_paginate_all_on_stored_confirmations(spark):
+    from conftest import sf_dir
+    from registro.plans import lookups
+
+    stored = [r["created_at"] for r in spark.read.parquet(sf_dir() + "/conferme.parquet").select("created_at").collect()]
+    got = sorted(tuple(r) for r in lookups.run_paginate_all(spark, sf_dir()).collect())
+    assert got == brute_force_pages(stored, 5)
