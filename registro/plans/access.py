@@ -55,7 +55,7 @@ def effective_access(
             F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("n_pagine"),
         )
     )
-    return menu_rows.unionByName(page_rows).orderBy(
+    return menu_rows.unionByName(page_rows).select(*OUTPUT).orderBy(
         F.col("nome_ruolo").asc_nulls_first(), F.col("nome_menu").asc_nulls_first(),
         F.col("nome_pagina").asc_nulls_first(),
     )

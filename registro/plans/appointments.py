@@ -102,7 +102,7 @@ def funnel_from_daily(daily: DataFrame) -> DataFrame:
         "data_inizio", "data_fine", "livello_dettaglio", *[f"tot_appt_{n}" for n in COUNTERS],
         "nome_mese", F.col("tra_mesi").alias("settimana_lavorativa_e_tra_mesi"),
         F.col("etichetta_settimana").alias("etichetta_settimana_lavorativa"), "etichetta",
-    )
+    ).select(*FUNNEL)
 
 
 def appointment_funnel(appointments: DataFrame) -> DataFrame:

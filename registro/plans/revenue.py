@@ -109,7 +109,7 @@ def _invoice_totals(invoices: DataFrame) -> DataFrame:
     )
 
 
-def _regional_output(df: DataFrame) -> list:
+def _regional_output() -> list:
     def dbl(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
 
@@ -140,7 +140,7 @@ def regional_revenue(
     mapped = _mapped_clients(contracts, province).join(active, "id_committente", "left_semi")
     totals = _invoice_totals(invoices.filter(month)).drop("anno", "mese")
     measures = _regional_measures(mapped.join(totals, "id_committente", "left"), ["regione", "macroregione"])
-    out = regions(province).join(measures, ["regione", "macroregione"], "left").select(*_regional_output(measures))
+    out = regions(province).join(measures, ["regione", "macroregione"], "left").select(*_regional_output())
     return out.orderBy(F.col("totali_gestione_e_iva").desc(), F.col("tot_committenti_attivi").desc())
 
 
@@ -156,7 +156,7 @@ def regional_revenue_all_months(
     grid = regions(province).select("regione", "macroregione", F.explode(months).alias("_m")).select(
         F.col("_m.anno").alias("anno"), F.col("_m.mese").alias("mese"), "regione", "macroregione"
     )
-    return grid.join(measures, keys, "left").select("anno", "mese", *_regional_output(measures))
+    return grid.join(measures, keys, "left").select("anno", "mese", *_regional_output())
 
 
 def _inputs(spark: SparkSession, base: str, last: str):
