@@ -5,14 +5,15 @@ Sources are file streams with a declared schema. Every job runs with an
 progress to its checkpoint folder and stops, so the next run resumes exactly
 where the last one stopped (or where it was killed). Appending jobs use the
 file sink, which is exactly-once through its commit log. Jobs that keep a
-running aggregate write each micro-batch's complete result as a new version
-(``batch=<id>``); a re-executed batch rewrites its own version, and readers
-take the newest one.
+running aggregate publish, per micro-batch, either its complete result (small
+aggregates) or only the keys it changed, as version ``batch=<id>``; a
+re-executed batch rewrites its own version, and readers take the newest
+version of each key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,8 +50,9 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"streaming job {name or ''} failed: {error}")
 
 
-def snapshot_sink(root: str):
-    """foreachBatch writer: the batch's complete result becomes version ``batch=<id>``."""
+def version_sink(root: str):
+    """foreachBatch writer: what a micro-batch emits (its complete result, or in update
+    mode the keys it changed) becomes version ``batch=<id>``; a re-run rewrites it."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
@@ -59,8 +61,17 @@ def snapshot_sink(root: str):
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version written by ``snapshot_sink``."""
+    """The newest complete version written by ``version_sink``."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     versions = spark.read.schema(full).parquet(root)
     newest = versions.agg(F.max("batch").alias("_newest"))
     return versions.join(newest, versions.batch == newest._newest).select(*schema.fieldNames())
+
+
+def newest_versions(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest published row of every key written by ``version_sink`` in update mode (NULL keys included)."""
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    versions = spark.read.schema(full).parquet(root)
+    newest = F.max("batch").over(Window.partitionBy(*keys))
+    return versions.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest")).select(
+        *schema.fieldNames())

@@ -1,8 +1,7 @@
 """Streaming jobs over arriving movement files: live balances and ingestion.
 
 Re-sent copies are dropped by id in the stream's own state (RocksDB), so a
-copy arriving however late adds nothing. Accounts are a static table joined
-to the stream.
+copy arriving however late adds nothing.
 """
 
 from __future__ import annotations
@@ -17,35 +16,48 @@ from registro.functions import fiscal_cutoff
 from registro.plans.balances import DIFF, PLAIN, PLAIN_MESSAGES, account_error, movement_value
 from registro.plans.ingest import classify_movements
 from registro.sources.schemas import MOVIMENTI
-from registro.streaming.common import file_stream, latest_snapshot, run_available, snapshot_sink, use_rocksdb_state
+from registro.streaming.common import (
+    file_stream, newest_versions, run_available, use_rocksdb_state, version_sink,
+)
 
-SUMS_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("_sum", T.DecimalType(38, 5))])
+DAILY_SCHEMA = T.StructType([
+    T.StructField("id_conto_corrente", T.LongType()), T.StructField("data_pagamento", T.DateType()),
+    T.StructField("valore", T.DecimalType(38, 5)),
+])
 
 
-def stream_balance_sums(movements: DataFrame, accounts: DataFrame, fiscal_year: int, as_of: dt.date) -> DataFrame:
-    """Streaming aggregate: per valid account, the signed sum of its counted movements so far."""
-    cutoff = fiscal_cutoff(fiscal_year, as_of)
-    valid = accounts.filter(account_error(fiscal_year, as_of).isNull()).select(
-        F.col("id").alias("id_conto_corrente"), F.col("data_saldo_iniziale").alias("_opening"))
-    counted = (
-        movements.dropDuplicates(["id"])
-        .filter(PLAIN.by_bank() & F.col("data_pagamento").isNotNull() & (F.col("data_pagamento") <= F.lit(cutoff)))
-        .join(valid, "id_conto_corrente")
-        .filter(F.col("data_pagamento") >= F.col("_opening"))
-    )
-    return counted.groupBy(F.col("id_conto_corrente").alias("id")).agg(
-        F.sum(movement_value(PLAIN)).cast(DIFF).alias("_sum"))
+def stream_daily_net(movements: DataFrame, last_day: dt.date) -> DataFrame:
+    """Streaming aggregate: net signed value per (account, payment day) of the bank movements seen.
+
+    Copies are dropped by id in state; the aggregate is partial per task
+    before its shuffle, so an account holding a large share of the movements
+    reaches its state partition pre-reduced. No join happens in the stream.
+    """
+    counted = movements.dropDuplicates(["id"]).filter(
+        PLAIN.by_bank() & F.col("data_pagamento").isNotNull() & (F.col("data_pagamento") <= F.lit(last_day)))
+    return counted.groupBy("id_conto_corrente", "data_pagamento").agg(
+        F.sum(movement_value(PLAIN)).cast(DIFF).alias("valore"))
 
 
-def balances_from_sums(accounts: DataFrame, sums: DataFrame, fiscal_year: int, as_of: dt.date) -> DataFrame:
-    """Every account with its error, difference and balance from the running sums."""
+def current_daily_net(spark: SparkSession, root: str) -> DataFrame:
+    """The newest total of every (account, day) published by ``stream_account_balances``."""
+    return newest_versions(spark, root, DAILY_SCHEMA, ["id_conto_corrente", "data_pagamento"])
+
+
+def balances_from_daily(accounts: DataFrame, daily: DataFrame, fiscal_year: int, as_of: dt.date) -> DataFrame:
+    """Every account with its error, difference and balance from per-day totals (a batch join)."""
     err = account_error(fiscal_year, as_of, PLAIN_MESSAGES)
-    diff = F.when(F.col("_err").isNull(), F.coalesce(F.col("_sum"), F.lit(0).cast(DIFF))).cast(DIFF)
-    return (
-        accounts.select("id", "saldo_iniziale", err.alias("_err"))
-        .join(sums, "id", "left")
-        .select("id", "_err", diff.alias("_diff"), (F.col("saldo_iniziale") + diff).cast(DIFF).alias("_saldo"))
+    tagged = accounts.select("id", "saldo_iniziale", "data_saldo_iniziale", err.alias("_err"))
+    sums = (
+        daily.join(tagged.filter(F.col("_err").isNull()).select(
+            F.col("id").alias("id_conto_corrente"), F.col("data_saldo_iniziale").alias("_opening")),
+            "id_conto_corrente")
+        .filter(F.col("data_pagamento") >= F.col("_opening"))
+        .groupBy(F.col("id_conto_corrente").alias("id")).agg(F.sum("valore").alias("_sum"))
     )
+    diff = F.when(F.col("_err").isNull(), F.coalesce(F.col("_sum"), F.lit(0).cast(DIFF))).cast(DIFF)
+    return tagged.join(sums, "id", "left").select(
+        "id", "_err", diff.alias("_diff"), (F.col("saldo_iniziale") + diff).cast(DIFF).alias("_saldo"))
 
 
 def stream_account_balances(
@@ -54,14 +66,17 @@ def stream_account_balances(
 ) -> DataFrame:
     """Consume the movement files landed so far, then return the current balances.
 
-    Progress and state live under ``root``; calling again after more files land
-    continues from there without losing or double counting a movement.
+    The stream keeps per-(account, day) totals in state and publishes the
+    totals each micro-batch changed; the balances are a batch join of the
+    newest totals with the accounts, where adaptive execution sizes and splits
+    the join. Progress and state live under ``root``; calling again after more
+    files land continues from there without losing or double counting a movement.
     """
     use_rocksdb_state(spark)
-    sums = stream_balance_sums(file_stream(spark, landing, MOVIMENTI, max_files), accounts, fiscal_year, as_of)
-    writer = sums.writeStream.outputMode("complete").foreachBatch(snapshot_sink(f"{root}/sums"))
+    daily = stream_daily_net(file_stream(spark, landing, MOVIMENTI, max_files), fiscal_cutoff(fiscal_year, as_of))
+    writer = daily.writeStream.outputMode("update").foreachBatch(version_sink(f"{root}/daily"))
     run_available(writer, f"{root}/checkpoint", "account_balances")
-    return balances_from_sums(accounts, latest_snapshot(spark, f"{root}/sums", SUMS_SCHEMA), fiscal_year, as_of)
+    return balances_from_daily(accounts, current_daily_net(spark, f"{root}/daily"), fiscal_year, as_of)
 
 
 CLEAN, QUARANTINE = "pulito", "quarantena"

@@ -1,16 +1,17 @@
 """Streaming versions of the funnel, confirmation, reset and listing reports.
 
-Aggregating jobs keep one row per day, client-month or account in state (the
-state follows the size of those dimensions, not the number of records) and
-publish their complete result as a new version each micro-batch; the report
-itself is then a small batch computation over the newest version.
+Aggregating jobs keep one row per day, client-month or account-hour in state
+(the state follows the size of those dimensions, not the number of records).
+The funnel's small daily table is published whole each micro-batch; the
+others publish only the keys a batch changed. The report itself is then a
+small batch computation over the newest versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +21,9 @@ from registro.plans.appointments import COUNTERS, daily_counters, funnel_from_da
 from registro.plans.confirmations import ATTENDANCE, INVOICE, PAYMENT
 from registro.plans.listings import extract_listings
 from registro.sources.schemas import APPUNTAMENTI, CONFERME, LISTING_PAGES
-from registro.streaming.common import file_stream, latest_snapshot, run_available, snapshot_sink
+from registro.streaming.common import (
+    file_stream, latest_snapshot, newest_versions, run_available, version_sink,
+)
 
 DAILY_SCHEMA = T.StructType(
     [T.StructField("giorno", T.DateType())]
@@ -36,7 +39,7 @@ def stream_appointment_funnel(spark: SparkSession, landing: str, root: str, max_
     range grows count every record seen.
     """
     daily = daily_counters(file_stream(spark, landing, APPUNTAMENTI, max_files))
-    run_available(daily.writeStream.outputMode("complete").foreachBatch(snapshot_sink(f"{root}/daily")),
+    run_available(daily.writeStream.outputMode("complete").foreachBatch(version_sink(f"{root}/daily")),
                   f"{root}/checkpoint", "appointment_funnel")
     funnel = funnel_from_daily(latest_snapshot(spark, f"{root}/daily", DAILY_SCHEMA))
     return funnel.select("data_inizio", "data_fine", "livello_dettaglio",
@@ -52,33 +55,28 @@ FLAGS_SCHEMA = T.StructType(
 
 def stream_month_confirmations(spark: SparkSession, landing: str, root: str,
                                max_files: int | None = None) -> DataFrame:
-    """Consume the confirmation files landed so far; return whole-month flags for every key seen."""
+    """Consume the confirmation files landed so far; return whole-month flags for every key seen.
+
+    Flags are kept per client-month in state; each micro-batch publishes only
+    the client-months it changed, so late rows update their own month.
+    """
     rows = file_stream(spark, landing, CONFERME, max_files)
     whole = F.col("progressivo_nel_mese") == -1
     flags = rows.groupBy(*MONTH_KEY).agg(
         *[F.bool_or(whole & (F.col("conferma") == F.lit(kind))).alias(n) for n, kind in FLAGS.items()]
     )
-    run_available(flags.writeStream.outputMode("complete").foreachBatch(snapshot_sink(f"{root}/flags")),
+    run_available(flags.writeStream.outputMode("update").foreachBatch(version_sink(f"{root}/flags")),
                   f"{root}/checkpoint", "month_confirmations")
-    latest = latest_snapshot(spark, f"{root}/flags", FLAGS_SCHEMA)
+    latest = newest_versions(spark, f"{root}/flags", FLAGS_SCHEMA, MONTH_KEY)
     return latest.select(*MONTH_KEY, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in FLAGS])
 
 
 HOURS_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("_ora", T.TimestampType()),
-    T.StructField("_last_unused", T.TimestampType()), T.StructField("batch", T.LongType()),
+    T.StructField("_last_unused", T.TimestampType()),
 ])
 
 
-def _append_batch(root: str):
-    """foreachBatch writer: the batch's updated rows become version ``batch=<id>``."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
-
-    return write
-
-
 def stream_reset_eligibility(spark: SparkSession, codes: DataFrame, root: str, now: dt.datetime,
                              window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Track a stream of reset codes (email, usato, created_at); return accounts eligible at ``now``.
@@ -96,12 +94,9 @@ def stream_reset_eligibility(spark: SparkSession, codes: DataFrame, root: str, n
         .agg(F.max(F.when(F.col("usato") == F.lit(False), F.col("created_at"))).alias("_last_unused"))
         .select("email", F.col("_w.start").alias("_ora"), "_last_unused")
     )
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(_append_batch(f"{root}/hours")),
+    run_available(hourly.writeStream.outputMode("update").foreachBatch(version_sink(f"{root}/hours")),
                   f"{root}/checkpoint", "reset_eligibility")
-    versions = spark.read.schema(HOURS_SCHEMA).parquet(f"{root}/hours")
-    # The newest version of each (account, hour); a NULL hour groups as one.
-    newest = F.max("batch").over(Window.partitionBy("email", "_ora"))
-    hours = versions.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest"))
+    hours = newest_versions(spark, f"{root}/hours", HOURS_SCHEMA, ["email", "_ora"])
     blocks = F.col("_last_unused").isNotNull() & (F.col("_last_unused") >= instant(now - window))
     return hours.groupBy("email").agg(F.bool_or(blocks).alias("_blocked")).filter(~F.col("_blocked")).select("email")
 
