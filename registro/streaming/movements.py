@@ -88,6 +88,7 @@ INGESTED_SCHEMA = T.StructType(MOVIMENTI.fields + [
 
 def stream_movement_ingest(
     spark: SparkSession, landing: str, accounts: DataFrame, root: str, max_files: int | None = None,
+    tasks_per_month: int = 4,
 ) -> DataFrame:
     """Ingest the movement files landed so far; return the clean rows.
 
@@ -95,7 +96,9 @@ def stream_movement_ingest(
     appends it to ``root/movimenti`` partitioned by ``stato`` (clean or
     quarantined), ``anno`` and ``mese``. The file sink's commit log makes the
     append exactly-once across restarts; ``ingested_movements`` reads either
-    part back through that log.
+    part back through that log. Rows are clustered on the partition columns
+    (spread over ``tasks_per_month`` tasks per month by id) so each batch
+    writes a few files per month, not one per month from every task.
     """
     use_rocksdb_state(spark)
     columns = MOVIMENTI.fieldNames()
@@ -104,7 +107,7 @@ def stream_movement_ingest(
         *columns, F.col("_motivo").alias("motivo"),
         F.when(F.col("_motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("stato"),
         "anno", "mese",
-    )
+    ).repartition("stato", "anno", "mese", F.pmod(F.xxhash64("id"), F.lit(tasks_per_month)))
     run_available(
         out.writeStream.format("parquet").outputMode("append").partitionBy("stato", "anno", "mese")
         .option("path", f"{root}/movimenti"),
