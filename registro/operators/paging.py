@@ -136,7 +136,10 @@ def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = T
     order = F.col("_t").desc() if descending else F.col("_t").asc()
     instants = df.filter(F.col(col).isNotNull()).groupBy(F.unix_micros(F.col(col)).alias("_t")).agg(
         F.count(F.lit(1)).alias("_count"))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitions: enough for every core, few enough that the per-partition
+    # summaries (n small rows each) stay small on the driver.
+    parts = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              4 * spark.sparkContext.defaultParallelism)
     # Checkpointed so both passes see the same range partitioning.
     ordered = (
         instants.repartitionByRange(parts, order).sortWithinPartitions(order)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,11 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or hand a table from one stage to the next write
-    below this folder, never to a machine-local temporary folder.
+    below this folder, never to a machine-local temporary folder. A session in
+    local mode (one machine, nothing to share) without the setting gets a new
+    folder of its own; on a cluster the setting is required.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for this session"
