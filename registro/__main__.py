@@ -94,6 +94,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from registro.session import BASE_CONF
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"registro-{args.report}")
     if args.master:
         builder = builder.master(args.master)
@@ -107,7 +108,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
