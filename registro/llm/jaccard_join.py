@@ -84,11 +84,11 @@ def _per_set(texts: DataFrame, width: int, columns: dict[str, str], make) -> Dat
     """One row for each text with words, with what ``make`` returns for its row and set."""
 
     def work(batch: pa.RecordBatch) -> Iterator[list]:
-        ids = batch.column("doc_id").to_pylist()
+        rows = zip(*(batch.column(n).to_pylist() for n in ("key", "doc_id", "text")))
         found, size = [], 0
-        for i, members in zip(ids, shingle_sets(batch.column("text"), width)):
+        for row, members in zip(rows, shingle_sets(batch.column("text"), width)):
             if len(members):
-                found.append(make(i, members))
+                found.append(make(row, members))
                 size += len(members)
             if size > fp.CHUNK:
                 yield arrays(found)
@@ -103,7 +103,7 @@ def _per_set(texts: DataFrame, width: int, columns: dict[str, str], make) -> Dat
                 edges = np.concatenate(([0], np.cumsum([len(v) for v in values])))
                 out.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(values).view(np.int64))))
             else:
-                out.append(pa.array(values, pa.int64()))
+                out.append(pa.array(values, pa.string() if isinstance(values[0], str) else pa.int64()))
         return out
 
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -132,26 +132,26 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col
     each node is first verified against one likely partner, and only pairs across the
     components found that way are looked at again. Other columns are ignored.
     """
-    texts = keyed_texts(docs, id_column, text_column).select("doc_id", "text")
-    sets = written(_per_set(texts, width, {"doc_id": "long", "node": "long", "n_shingles": "long"}, lambda i, m: (i, set_id(m), len(m))), "jaccard-sets")
+    texts = keyed_texts(docs, id_column, text_column)
+    columns = {"key": "long", "doc_id": "long", "node": "long", "n_shingles": "long"}
+    sets = written(_per_set(texts, width, columns, lambda row, m: (*row[:2], set_id(m), len(m))), "jaccard-sets")
 
-    parts = _per_set(texts, width, {"node": "long", "keys": "array<long>"}, lambda i, m: (set_id(m), sketch_parts(m, percent)))
+    parts = _per_set(texts, width, {"node": "long", "keys": "array<long>"}, lambda row, m: (set_id(m), sketch_parts(m, percent)))
     # One shuffle serves both the search for shared keys and the join with them.
     parts = parts.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = parts.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     buckets = written(parts.join(shared, "key").select("key", "node", "low").distinct(), "jaccard-buckets")
 
-    one_text = sets.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = texts.join(one_text.select("doc_id"), "doc_id", "left_semi")
-    members = _per_set(wanted, width, {"node": "long", "size": "long", "bits": "array<long>", "members": "array<long>"},
-                       lambda i, m: (set_id(m), len(m), parity_bits(m), m))
-    members = written(members.dropDuplicates(["node"]), "jaccard-members")
+    one_text = sets.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    wanted = texts.join(one_text.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    columns = {"node": "long", "size": "long", "bits": "array<long>", "text": "string"}
+    members = written(_per_set(wanted, width, columns, lambda row, m: (set_id(m), len(m), parity_bits(m), row[2])), "jaccard-members")
     sketches = members.select("node", "size", "bits")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("a", "b").join(members.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
-        both = both.join(members.select(F.col("node").alias("b"), F.col("members").alias("y")), "b")
-        return both.mapInArrow(by_batch(_overlapping(percent), ["a", "b"]), "a long, b long")
+        both = pairs.select("a", "b").join(members.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
+        both = both.join(members.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
+        return both.mapInArrow(by_batch(_overlapping(percent, width), ["a", "b"]), "a long, b long")
 
     stars = buckets.filter("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
     stars = stars.join(sketches.toDF("a", "a_size", "a_bits"), "a").join(sketches.toDF("b", "b_size", "b_bits"), "b").filter(_close("a_", "b_", percent))
@@ -178,12 +178,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col
     )
 
 
-def _overlapping(percent: int):
+def _overlapping(percent: int, width: int):
     def work(batch: pa.RecordBatch) -> Iterator[list]:
-        xs, ys = batch.column("x"), batch.column("y")
         keep = np.zeros(len(batch), dtype=bool)
-        for i in range(len(batch)):
-            x, y = xs[i].values.to_numpy(), ys[i].values.to_numpy()
+        for i, (x, y) in enumerate(zip(*(shingle_sets(batch.column(n), width) for n in ("x", "y")))):
             both = len(np.intersect1d(x, y, assume_unique=True))
             keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
         yield [batch.column(n).filter(pa.array(keep)) for n in ("a", "b")]
