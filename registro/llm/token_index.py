@@ -167,6 +167,7 @@ class Encoder:
         self.by_word = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not setup.get("normalizer")
         self.odd = re.compile(self.ODD).search
         self.known: dict[str, bytes] = {}
+        self.marks = ByteMarks(self.tokenizer.pre_tokenizer)
 
     def __call__(self, text: str) -> np.ndarray:
         if not self.by_word or self.odd(text) or any(x in text for x in ("  ", " \n", "\n ", "\n\n")):
@@ -181,11 +182,28 @@ class Encoder:
             data = b"".join(map(self.known.__getitem__, words))
         return np.frombuffer(data, dtype=self.width)
 
+    def _pieces(self, word: str) -> list[str]:
+        """What the tokenizer's own splitting gives; letters with a full stop or comma after them are split here, which is faster."""
+        stem = word.rstrip(".,")
+        if (stem[1:] if stem[:1] == " " else stem).isalpha():
+            return [stem.translate(self.marks), word[len(stem):]] if len(stem) < len(word) else [stem.translate(self.marks)]
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)] if word else []
+
     def _learn(self, words: list[str]) -> None:
-        pieces, model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        model = self.tokenizer.model.tokenize
         for word in words:
-            ids = [t.id for piece, _ in pieces(word) for t in model(piece)] if word else []
-            self.known[word] = np.array(ids, dtype=self.width).tobytes()
+            self.known[word] = np.array([t.id for piece in self._pieces(word) for t in model(piece)], dtype=self.width).tobytes()
+
+
+class ByteMarks(dict):
+    """For ``str.translate``: the characters by which a byte-level tokenizer writes the bytes of a character."""
+
+    def __init__(self, splitter) -> None:
+        self.splitter = splitter
+
+    def __missing__(self, point: int) -> str:
+        self[point] = "".join(piece for piece, _ in self.splitter.pre_tokenize_str(chr(point)))
+        return self[point]
 
 
 @lru_cache(maxsize=1)
