@@ -25,7 +25,6 @@ from registro.llm.components import connected_components
 from registro.llm.tables import by_batch, keyed_texts, written
 
 BAND = 1.6  # largest over smallest set size of a band
-PARITY_WORDS = 16  # 64-bit words in the finer sketch
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -75,8 +74,13 @@ def sketch_parts(members: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_bits(members: np.ndarray) -> np.ndarray:
-    """A sketch of single bits, each the parity of the members that hash to it."""
-    odd = np.bincount((members & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    """A sketch of single bits, each the parity of the members that hash to it, in 64-bit words.
+
+    There are at least four bits for each member, and a power of two of words, so that a
+    long sketch can be folded to the length of a shorter one.
+    """
+    bits = max(512, 1 << (4 * len(members) - 1).bit_length())
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -112,13 +116,20 @@ def _per_set(texts: DataFrame, width: int, columns: dict[str, str], make) -> Dat
 
 def _close(x: str, y: str, percent: int) -> Column:
     """Whether the sizes and parity bits of two sets (column prefixes) allow the similarity."""
-    distance = _bit_distance(x, y)
     total = F.col(f"{x}size") + F.col(f"{y}size")
-    return (100 * F.least(f"{x}size", f"{y}size") >= percent * F.greatest(f"{x}size", f"{y}size")) & ((100 + percent) * distance <= (100 - percent) * total)
+    sizes = 100 * F.least(f"{x}size", f"{y}size") >= percent * F.greatest(f"{x}size", f"{y}size")
+    return F.when(sizes, (100 + percent) * _bit_distance(x, y) <= (100 - percent) * total).otherwise(False)
 
 
 def _bit_distance(x: str, y: str) -> Column:
-    return sum((F.bit_count(F.col(f"{x}bits")[k].bitwiseXOR(F.col(f"{y}bits")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    """Number of differing parity bits, after folding the longer sketch (similar sizes differ by one fold at most)."""
+    a, b = F.col(f"{x}bits"), F.col(f"{y}bits")
+    size = F.least(F.size(a), F.size(b))
+
+    def folded(bits: Column) -> Column:
+        return F.when(F.size(bits) == size, bits).otherwise(F.zip_with(F.slice(bits, F.lit(1), size), F.slice(bits, size + 1, size), lambda v, w: v.bitwiseXOR(w)))
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -132,6 +143,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col
     each node is first verified against one likely partner, and only pairs across the
     components found that way are looked at again. Other columns are ignored.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must lie above 50, up to 100")
     texts = keyed_texts(docs, id_column, text_column)
     columns = {"key": "long", "doc_id": "long", "node": "long", "n_shingles": "long"}
     sets = written(_per_set(texts, width, columns, lambda row, m: (*row[:2], set_id(m), len(m))), "jaccard-sets")
