@@ -9,6 +9,7 @@ is listed with its error instead of stopping the others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from registro.plans import commissions, confirmations, payroll, revenue, unpaid
 
+# How Spark words an error that a query raises about its own data.
+REFUSAL = re.compile(r"\[USER_RAISED_EXCEPTION\] (.+?)(?: SQLSTATE.*)?$", re.MULTILINE)
+
 
 def month_end_reports(
     tables: Mapping[str, DataFrame], sick_leaves: Sequence[DataFrame], anno: int, mese: int
@@ -44,14 +48,21 @@ def monthly_close(
     spark: SparkSession, tables: Mapping[str, DataFrame], sick_leaves: Sequence[DataFrame],
     anno: int, mese: int, out_root: str,
 ) -> DataFrame:
-    """Write every month-end report under ``out_root``; one row per report."""
+    """Write every month-end report under ``out_root``; one row per report.
+
+    A report that refuses its data is recorded with its reason, and the close goes on. Any
+    other error stops the close.
+    """
     parts = []
     for name, df in month_end_reports(tables, sick_leaves, anno, mese).items():
         path = f"{out_root.rstrip('/')}/{name}"
         try:
             df.write.mode("errorifexists").parquet(path)
-        except Exception as exc:  # the report's own failure is recorded, the close goes on
-            message = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+        except Exception as exc:
+            refusal = REFUSAL.search(str(exc))
+            if refusal is None:
+                raise
+            message = refusal[1]
             rows = spark.range(1).select(F.lit(None).cast("long").alias("righe"), F.lit(message).alias("errore"))
         else:
             rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("righe")).select(

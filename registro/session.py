@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +24,14 @@ BASE_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "registro") -> SparkSession:
-    """A local session with the library's settings (for tools and tests)."""
+    """A local session with the library's settings (for tools and tests).
+
+    Its Python workers inherit the folder that holds this package, so that they find it
+    from any working folder.
+    """
+    home, known = str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")
+    if home not in known.split(os.pathsep):
+        os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, (home, known)))
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,15 +5,6 @@ import pytest
 from registro.session import local_session
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="registro-tests")

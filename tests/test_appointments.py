@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from oracle import assert_matches_sql
 from registro.plans import appointments as A
 from registro.sources.schemas import APPUNTAMENTI

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from oracle import assert_matches_sql
 from registro.plans import balances as B
 from registro.sources.schemas import CONTI_CORRENTI, MOVIMENTI

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from registro.__main__ import REPORTS, main
 
 

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import types as T
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from registro.plans import listings as L
 from registro.sources.csv import csv_lines, export_csv
 

@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from registro.plans import (
     accounts, activity, appointments, balances, collection, commissions, confirmations, listings, lookups,
     payroll, quality, revenue, scorecard, unpaid,

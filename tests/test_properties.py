@@ -6,7 +6,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from oracle import norm_rows
 from registro.operators import paging
 from registro.plans import appointments, balances, collection, revenue, scorecard

@@ -308,7 +308,7 @@ def test_since_windows(spark):
 
 
 def test_paginate_all_on_stored_confirmations(spark):
-    from conftest import sf_dir
+    from table_folders import sf_dir
     from registro.plans import lookups
 
     stored = [r["created_at"] for r in spark.read.parquet(sf_dir() + "/conferme.parquet").select("created_at").collect()]

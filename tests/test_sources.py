@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from registro.sources.schemas import FILLED, RAW_TABLES
 from registro.sources.tables import SchemaMismatch, load_raw_tables, read_table
 
