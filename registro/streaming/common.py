@@ -13,6 +13,7 @@ version of each key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,18 +61,27 @@ def version_sink(root: str):
     return write
 
 
+def published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All versions written by ``version_sink``, with their ``batch``; no rows if nothing has landed yet."""
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+
+
 def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest complete version written by ``version_sink``."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    versions = spark.read.schema(full).parquet(root)
+    versions = published(spark, root, schema)
     newest = versions.agg(F.max("batch").alias("_newest"))
     return versions.join(newest, versions.batch == newest._newest).select(*schema.fieldNames())
 
 
 def newest_versions(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The newest published row of every key written by ``version_sink`` in update mode (NULL keys included)."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    versions = spark.read.schema(full).parquet(root)
+    versions = published(spark, root, schema)
     newest = F.max("batch").over(Window.partitionBy(*keys))
     return versions.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest")).select(
         *schema.fieldNames())

@@ -1,6 +1,6 @@
 """Streaming versions of the funnel, confirmation, reset and listing reports.
 
-Aggregating jobs keep one row per day, client-month or account-hour in state
+Aggregating jobs keep one row per day or client-month in state
 (the state follows the size of those dimensions, not the number of records).
 The funnel's small daily table is published whole each micro-batch; the
 others publish only the keys a batch changed. The report itself is then a
@@ -22,7 +22,7 @@ from registro.plans.confirmations import ATTENDANCE, INVOICE, PAYMENT
 from registro.plans.listings import extract_listings
 from registro.sources.schemas import APPUNTAMENTI, CONFERME, LISTING_PAGES
 from registro.streaming.common import (
-    file_stream, latest_snapshot, newest_versions, run_available, version_sink,
+    file_stream, latest_snapshot, newest_versions, published, run_available, version_sink,
 )
 
 DAILY_SCHEMA = T.StructType(
@@ -71,34 +71,28 @@ def stream_month_confirmations(spark: SparkSession, landing: str, root: str,
     return latest.select(*MONTH_KEY, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in FLAGS])
 
 
-HOURS_SCHEMA = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("_ora", T.TimestampType()),
-    T.StructField("_last_unused", T.TimestampType()),
-])
+CODES_SCHEMA = T.StructType([T.StructField("email", T.StringType()), T.StructField("_last_unused", T.TimestampType())])
 
 
 def stream_reset_eligibility(spark: SparkSession, codes: DataFrame, root: str, now: dt.datetime,
                              window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Track a stream of reset codes (email, usato, created_at); return accounts eligible at ``now``.
 
-    State is bounded by event time: codes are kept per account and hour of
-    creation only until the watermark (the newest code seen, less ``window``)
-    passes that hour; each micro-batch publishes the hours it changed. A code
-    older than the watermark cannot block a reset at the stream's present, so
-    forgetting it changes nothing.
+    Of each account, only the time of its newest unused code matters. Every micro-batch
+    publishes that for the accounts in it, and the newest over all batches decides. So codes
+    may arrive in any order and however late, the stream keeps no state, and accounts whose
+    codes are all used or have no time are eligible.
     """
-    delay = f"{int(window.total_seconds())} seconds"
-    hourly = (
-        codes.filter(F.col("email").isNotNull()).withWatermark("created_at", delay)
-        .groupBy("email", F.window("created_at", delay).alias("_w"))
-        .agg(F.max(F.when(F.col("usato") == F.lit(False), F.col("created_at"))).alias("_last_unused"))
-        .select("email", F.col("_w.start").alias("_ora"), "_last_unused")
-    )
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(version_sink(f"{root}/hours")),
+    publish = version_sink(f"{root}/codes")
+    unused = F.when(F.col("usato") == F.lit(False), F.col("created_at"))
+
+    def newest_by_account(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.groupBy("email").agg(F.max(unused).alias("_last_unused")), batch_id)
+
+    run_available(codes.filter(F.col("email").isNotNull()).writeStream.foreachBatch(newest_by_account),
                   f"{root}/checkpoint", "reset_eligibility")
-    hours = newest_versions(spark, f"{root}/hours", HOURS_SCHEMA, ["email", "_ora"])
-    blocks = F.col("_last_unused").isNotNull() & (F.col("_last_unused") >= instant(now - window))
-    return hours.groupBy("email").agg(F.bool_or(blocks).alias("_blocked")).filter(~F.col("_blocked")).select("email")
+    newest = published(spark, f"{root}/codes", CODES_SCHEMA).groupBy("email").agg(F.max("_last_unused").alias("_last"))
+    return newest.filter(F.col("_last").isNull() | (F.col("_last") < instant(now - window))).select("email")
 
 
 def stream_listing_extraction(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
