@@ -104,7 +104,9 @@ def load_raw_tables(spark: SparkSession, base: str, register: bool = True) -> Da
     """
     parts = []
     for name in RAW_TABLES:
-        check_schema(spark.read.parquet(table_path(base, name)).schema, SCHEMAS[name], name)
+        # Merging reads the footer of every file in a Spark job, and fails where two files disagree on a type.
+        merged = spark.read.option("mergeSchema", "true").parquet(table_path(base, name))
+        check_schema(merged.schema, SCHEMAS[name], name)
         df = read_table(spark, base, name, check=False)
         if register:
             df.createOrReplaceTempView(name)
