@@ -3,8 +3,8 @@
 The commission is tiered on the active headcount; from six employees it is 5%
 of the month's management fee, raised to 70 when it lands between 1 and 70.
 Three flags say whether the month was paid, and whether it was paid with or
-without a positive invoice. A client-month with two invoice rows cannot be
-priced and fails the job, evaluated inside the plan rather than by collecting.
+without a positive invoice. A reported client-month with two invoice rows
+cannot be priced and fails the job, evaluated inside the plan rather than by collecting.
 
 Every source is reduced to one row per client-month before it is joined, so
 the joins are one-to-one on (client, year, month).
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registro.plans.activity import MONTH_KEY, headcount_by_month, headcount_in_month
+from registro.plans.activity import FIRST_MONTH, LAST_MONTH, MONTH_KEY, headcount_by_month, headcount_in_month
 from registro.session import work_path
 from registro.sources.sinks import write_and_read
 from registro.sources.tables import read_table
@@ -64,10 +64,16 @@ def paid_facts(month_flags: DataFrame) -> DataFrame:
 
 
 def _single_invoice_guard() -> Column:
+    """Fails on a reported client-month with several invoice rows.
+
+    The message names the client as stored in the contracts, so the optimizer cannot
+    evaluate the guard before the join that picks the reported clients.
+    """
     return F.when(
         F.col("_n_fatture") > 1,
         F.raise_error(F.concat(
             F.lit("more than one invoice row for client "), F.col("id_committente").cast("string"),
+            F.lit(" "), F.coalesce("committente", F.lit("")),
             F.lit(" in "), F.col("anno").cast("string"), F.lit("-"), F.col("mese").cast("string"),
         )),
     ).otherwise(F.lit(True))
@@ -128,18 +134,20 @@ def sales_commissions(
 
 
 def sales_commissions_all_months(
-    contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame
+    contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
 ) -> DataFrame:
-    """Commission report for every month from 2019-01 to 2024-12, tagged with the month."""
-    out = price_client_months(headcount_by_month(employee), contracts, invoices, month_flags)
+    """Commission report for every month of the span, tagged with the month."""
+    out = price_client_months(headcount_by_month(employee, first, last), contracts, invoices, month_flags)
     return out.select("anno", "mese", *OUTPUT)
 
 
 def commissions_by_rep(
-    contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame
+    contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
 ) -> DataFrame:
-    """Per rep and month: priced clients, total commission and commission payable."""
-    out = price_client_months(headcount_by_month(employee), contracts, invoices, month_flags)
+    """Per rep and month of the span: priced clients, total commission and commission payable."""
+    out = price_client_months(headcount_by_month(employee, first, last), contracts, invoices, month_flags)
     total = T.DecimalType(32, 4)
     return out.groupBy("commerciale", "anno", "mese").agg(
         F.count(F.lit(1)).alias("n_committenti"),
@@ -158,14 +166,20 @@ def run_sales_commissions(spark: SparkSession, base: str, anno: int = 2024, mese
     return sales_commissions(*_inputs(spark, base), anno, mese, rep)
 
 
-def run_sales_commissions_all_months(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def run_sales_commissions_all_months(
+    spark: SparkSession, base: str, out: str | None = None,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
     """All-months commission report, written partitioned by year and month, read back."""
-    df = sales_commissions_all_months(*_inputs(spark, base))
+    df = sales_commissions_all_months(*_inputs(spark, base), first, last)
     return write_and_read(spark, df, out or work_path(spark, "sales_commissions"), ["anno", "mese"])
 
 
-def run_commissions_by_rep(spark: SparkSession, base: str) -> DataFrame:
-    return commissions_by_rep(*_inputs(spark, base))
+def run_commissions_by_rep(
+    spark: SparkSession, base: str,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
+    return commissions_by_rep(*_inputs(spark, base), first, last)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

@@ -1,10 +1,9 @@
 """Movement ingestion: raw movement files into a clean, month-partitioned table.
 
 Re-sent copies (same id) are dropped; rows whose account is unknown or whose
-payment date is missing go to a quarantine table with their reason (unknown
+payment date is missing go to quarantine partitions with their reason (unknown
 account checked first). Clean rows are written partitioned by payment year
-and month with dynamic partition overwrite, so a rerun on the same input
-leaves the same table.
+and month.
 
 The account check is a left join to the distinct account ids: Spark
 broadcasts the ids when they are small and otherwise sort-merges, with
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from registro.operators.quality import dedupe
 from registro.session import work_path
-from registro.sources.sinks import write_table
+from registro.sources.sinks import write_and_read
 from registro.sources.tables import read_table
 
 UNKNOWN_ACCOUNT = "conto sconosciuto"
@@ -45,38 +44,24 @@ def classify_movements(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def clean_movements(classified: DataFrame, columns: list[str]) -> DataFrame:
-    return classified.filter(F.col("_motivo").isNull()).select(*columns, "anno", "mese")
-
-
-def quarantined_movements(classified: DataFrame, columns: list[str]) -> DataFrame:
-    return classified.filter(F.col("_motivo").isNotNull()).select(
-        *columns, F.col("_motivo").alias("motivo"), "anno", "mese")
-
-
 def ingest_movements(spark: SparkSession, movements: DataFrame, accounts: DataFrame,
-                     clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean and quarantined rows, both partitioned by anno and mese; return the clean table.
+                     path: str) -> DataFrame:
+    """Write all movements to a new folder in one pass; return the clean ones.
 
-    Each run replaces only the month partitions it writes, so a rerun on the
-    same input leaves both tables as they were.
+    The table is partitioned by ``stato`` (``clean`` or ``quarantine``), anno and mese.
+    Each run writes its own folder, so an id whose date or account was corrected since
+    the last run is in one place only.
     """
-    # Both outputs come from one classification; it is persisted so the input
-    # is scanned and de-duplicated once (lost blocks are recomputed from lineage).
-    classified = classify_movements(movements, accounts).persist()
-    try:
-        clean = clean_movements(classified, movements.columns)
-        write_table(clean, clean_path, ["anno", "mese"])
-        write_table(quarantined_movements(classified, movements.columns), quarantine_path, ["anno", "mese"])
-    finally:
-        classified.unpersist()
-    return spark.read.schema(clean.schema).parquet(clean_path).select(*clean.columns)
+    classified = classify_movements(movements, accounts)
+    stato = F.when(F.col("_motivo").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    rows = classified.select(*movements.columns, F.col("_motivo").alias("motivo"), stato.alias("stato"), "anno", "mese")
+    stored = write_and_read(spark, rows, path, ["stato", "anno", "mese"])
+    return stored.filter("stato = 'clean'").select(*movements.columns, "anno", "mese")
 
 
 def run_ingest_movements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    root = out or work_path(spark, "movements")
     return ingest_movements(spark, read_table(spark, base, "movimenti"), read_table(spark, base, "conti_correnti"),
-                            f"{root}/clean", f"{root}/quarantine")
+                            out or work_path(spark, "movements"))
 
 
 INGEST_MOVEMENTS_SQL = """

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registro.functions.text import collapse_space, heading_id, heading_title, trim_space
+from registro.session import work_path
 from registro.sources.csv import csv_lines, write_csv_lines
+from registro.sources.sinks import write_and_read
 from registro.sources.tables import read_table
 
 # Elements that never have children or an end tag.
@@ -224,17 +226,12 @@ def run_listing_counts_by_location(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_listings_csv(spark: SparkSession, pages: DataFrame, out: str | None = None) -> DataFrame:
-    """Write the listings as CSV text files and return the lines read back.
+    """Write the listings as CSV text files and return the lines.
 
-    The records are persisted for the write, so the header's one-record probe
-    and the lines share a single parse of the pages.
+    The pages are parsed once, into a table that the header and the lines are made from.
     """
-    records = extract_listings(pages, keep_position=True).persist()
-    try:
-        return write_csv_lines(spark, csv_lines(records, RECORD_COLUMNS, order=["page_id", "_item"]), out,
-                               "listings_csv")
-    finally:
-        records.unpersist()
+    records = write_and_read(spark, extract_listings(pages, keep_position=True), work_path(spark, "listings"))
+    return write_csv_lines(spark, csv_lines(records, RECORD_COLUMNS, order=["page_id", "_item"]), out, "listings_csv")
 
 
 def run_export_listings_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

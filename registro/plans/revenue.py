@@ -28,9 +28,11 @@ from registro.sources.tables import read_table
 MONEY = T.DecimalType(18, 2)
 
 
-def active_client_keys(employee: DataFrame) -> DataFrame:
-    """Distinct (client, year, month) with at least one active employee, 2019-01 to 2024-12."""
-    return active_months(employee).select(*MONTH_KEY).distinct()
+def active_client_keys(
+    employee: DataFrame, first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH
+) -> DataFrame:
+    """Distinct (client, year, month) of the span with at least one active employee."""
+    return active_months(employee, first, last).select(*MONTH_KEY).distinct()
 
 
 def _clients(contracts: DataFrame) -> DataFrame:
@@ -69,10 +71,11 @@ def monthly_revenue(
 
 
 def monthly_revenue_all_months(
-    contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame
+    contracts: DataFrame, employee: DataFrame, invoices: DataFrame, month_flags: DataFrame,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
 ) -> DataFrame:
-    """The monthly revenue report for every month from 2019-01 to 2024-12, tagged with the month."""
-    keys = active_client_keys(employee).join(_clients(contracts), "id_committente")
+    """The monthly revenue report for every month of the span, tagged with the month."""
+    keys = active_client_keys(employee, first, last).join(_clients(contracts), "id_committente")
     inv = invoices.select(*MONTH_KEY, "totale_gestione", "totale_iva")
     flags = month_flags.select(*MONTH_KEY, "pagamento")
     return (
@@ -150,7 +153,7 @@ def regional_revenue_all_months(
 ) -> DataFrame:
     """Regional revenue for every month of the span and every region, zero-filled."""
     keys = ["anno", "mese", "regione", "macroregione"]
-    mapped = active_client_keys(employee).join(_mapped_clients(contracts, province), "id_committente")
+    mapped = active_client_keys(employee, first, last).join(_mapped_clients(contracts, province), "id_committente")
     measures = _regional_measures(mapped.join(_invoice_totals(invoices), MONTH_KEY, "left"), keys)
     months = F.array(*[F.struct(F.lit(y).alias("anno"), F.lit(m).alias("mese")) for y, m in month_range(first, last)])
     grid = regions(province).select("regione", "macroregione", F.explode(months).alias("_m")).select(
@@ -167,9 +170,12 @@ def run_monthly_revenue(spark: SparkSession, base: str, anno: int = 2024, mese:
     return monthly_revenue(*_inputs(spark, base, "conferme_mensili"), anno, mese)
 
 
-def run_monthly_revenue_all_months(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def run_monthly_revenue_all_months(
+    spark: SparkSession, base: str, out: str | None = None,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
     """All-months revenue report, written partitioned by year and month, read back."""
-    df = monthly_revenue_all_months(*_inputs(spark, base, "conferme_mensili"))
+    df = monthly_revenue_all_months(*_inputs(spark, base, "conferme_mensili"), first, last)
     return write_and_read(spark, df, out or work_path(spark, "monthly_revenue"), ["anno", "mese"])
 
 
@@ -177,8 +183,11 @@ def run_regional_revenue(spark: SparkSession, base: str, anno: int = 2024, mese:
     return regional_revenue(*_inputs(spark, base, "province"), anno, mese)
 
 
-def run_regional_revenue_all_months(spark: SparkSession, base: str) -> DataFrame:
-    return regional_revenue_all_months(*_inputs(spark, base, "province"))
+def run_regional_revenue_all_months(
+    spark: SparkSession, base: str,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
+    return regional_revenue_all_months(*_inputs(spark, base, "province"), first, last)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registro.plans.activity import MONTH_KEY, active_in_month
+from registro.plans.activity import FIRST_MONTH, LAST_MONTH, MONTH_KEY, active_in_month
 from registro.plans.revenue import active_client_keys
 from registro.sources.tables import read_table
 
@@ -43,14 +43,17 @@ def unpaid_clients(
     )
 
 
-def unpaid_clients_all_months(contracts: DataFrame, employee: DataFrame, month_flags: DataFrame) -> DataFrame:
-    """Unpaid active clients for every month from 2019-01 to 2024-12."""
+def unpaid_clients_all_months(
+    contracts: DataFrame, employee: DataFrame, month_flags: DataFrame,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
+    """Unpaid active clients for every month of the span."""
     clients = contracts.select(
         F.col("id").alias("id_committente"), F.col("ragione_sociale_appaltante").alias("committente")
     )
     unpaid = month_flags.filter(invoiced_unpaid()).select(*MONTH_KEY)
     return (
-        active_client_keys(employee)
+        active_client_keys(employee, first, last)
         .join(unpaid, MONTH_KEY, "left_semi")
         .join(clients, "id_committente")
         .select("anno", "mese", "id_committente", "committente")
@@ -63,9 +66,12 @@ def run_unpaid_clients(spark: SparkSession, base: str, anno: int = 2024, mese: i
     return unpaid_clients(*tables, anno, mese, rep)
 
 
-def run_unpaid_clients_all_months(spark: SparkSession, base: str) -> DataFrame:
+def run_unpaid_clients_all_months(
+    spark: SparkSession, base: str,
+    first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
     tables = [read_table(spark, base, t) for t in ("contracts", "employee", "conferme_mensili")]
-    return unpaid_clients_all_months(*tables)
+    return unpaid_clients_all_months(*tables, first, last)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

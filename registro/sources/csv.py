@@ -51,10 +51,12 @@ def csv_lines(df: DataFrame, columns: Sequence[str] | None = None, order: Sequen
 
 
 def write_csv_lines(spark: SparkSession, lines: DataFrame, out: str | None, name: str = "csv") -> DataFrame:
-    """Write the lines as text files under ``out`` (a new folder) and return them read back."""
-    path = out or work_path(spark, name)
-    lines.write.mode("errorifexists").text(path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Write the lines as text files under ``out`` (a new folder) and return them.
+
+    Reading the files back would cut values with line breaks into several rows.
+    """
+    lines.write.mode("errorifexists").text(out or work_path(spark, name))
+    return lines
 
 
 def export_csv(spark: SparkSession, df: DataFrame, out: str | None = None, order: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Table and file sinks.
 
 Parquet has no in-place update or delete, so every mutation writes a new
-snapshot to a new folder; partitioned outputs overwrite only the partitions
-a run recomputes (dynamic partition overwrite).
+snapshot to a new folder, and so does every report: a folder never mixes the
+rows of two runs. A caller may ask to replace single partitions instead.
 """
 
 from __future__ import annotations
@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str | None = None) -> None:
-    """Write ``df`` as Parquet, partitioned by ``partition_by``.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet to a new folder, partitioned by ``partition_by``.
 
-    A partitioned table is written in dynamic overwrite mode: only the
-    partitions present in ``df`` are replaced, the others stay as they are.
-    An unpartitioned table must go to a new folder unless ``mode`` says otherwise. Rows are rebalanced on
-    the partition columns first, so adaptive execution sizes the write tasks:
+    With mode "overwrite", a partitioned table keeps the partitions that are not in
+    ``df``, and the others are replaced. Rows are rebalanced on the partition columns first, so adaptive execution sizes the write tasks:
     small partitions share a task, a large one is split over several, and
     each task writes few, well-sized files instead of one per partition.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode or ("overwrite" if partition_by else "errorifexists"))
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
