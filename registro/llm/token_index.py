@@ -41,8 +41,8 @@ def write_shard(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray, plane
         ones = (ids & (1 << k)) != 0
         packed = np.packbits(ones, bitorder="little")
         blocks = [pack(packed[i:i + BLOCK_BITS // 8].tobytes()) for i in range(0, len(packed), BLOCK_BITS // 8)]
-        counts = np.add.reduceat(ones, np.arange(0, n, BLOCK_BITS), dtype=np.int64) if n else np.zeros(0, np.int64)
-        ranks, ends = np.concatenate(([0], np.cumsum(counts))), np.cumsum([0, *map(len, blocks)])
+        counts = [np.count_nonzero(ones[i:i + BLOCK_BITS]) for i in range(0, n, BLOCK_BITS)]
+        ranks, ends = np.cumsum([0, *counts]), np.cumsum([0, *map(len, blocks)])
         out += [np.concatenate((ranks, ends)).astype("<i8").tobytes(), *blocks]
         ids = np.concatenate((ids[~ones], ids[ones]))
     return b"".join(out)
