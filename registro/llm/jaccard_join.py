@@ -76,10 +76,11 @@ def sketch_parts(members: np.ndarray, percent: int) -> np.ndarray:
 def parity_bits(members: np.ndarray) -> np.ndarray:
     """A sketch of single bits, each the parity of the members that hash to it, in 64-bit words.
 
-    There are at least four bits for each member, and a power of two of words, so that a
-    long sketch can be folded to the length of a shorter one.
+    There is at least one bit for each member, which tells sets a little below the wanted
+    similarity from those above it, and a power of two of words, so that a long sketch can
+    be folded to the length of a shorter one.
     """
-    bits = max(512, 1 << (4 * len(members) - 1).bit_length())
+    bits = max(512, 1 << (len(members) - 1).bit_length())
     odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
