@@ -2,9 +2,12 @@
 
     python -m registro list
     python -m registro account_balances --data /data/backoffice --out /data/reports/balances
-    python -m registro appointment_funnel --data /data/backoffice --show 20
+    python -m registro sales_commissions --data /data/backoffice --set anno=2025 --set mese=2
+    python -m registro monthly_revenue_all_months --data /data/backoffice --set first=2024-01 --set last=2025-06
 
-Reports run with their default parameters over the tables below ``--data``.
+Reports run over the tables below ``--data``. ``--set`` gives a report's parameters, which
+``list`` names; dates are written 2024-06-15, months 2024-06, and lists with commas. The day,
+year and month of a report are today's unless they are set.
 With ``--out`` the result is written there as Parquet (a new folder); without
 it, the first ``--show`` rows are printed. ``--checkpoint-dir`` names the
 shared folder for intermediate output when the session has none.
@@ -13,11 +16,14 @@ shared folder for intermediate output when the session has none.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
+from collections.abc import Callable
 
 from registro.plans import (
     activity, appointments, balances, collection, commissions, confirmations, ingest, listings, lookups,
-    payroll, quality, revenue, scorecard, unpaid,
+    monthly_close, payroll, quality, reconciliation, revenue, scorecard, unpaid,
 )
 from registro.sources import csv, tables
 
@@ -66,6 +72,11 @@ REPORTS = {
     "export_listings_csv": listings.run_export_listings_csv,
     "listing_counts_by_location": listings.run_listing_counts_by_location,
     "export_csv": csv.run_export_csv,
+    "monthly_close": monthly_close.run_monthly_close,
+    "wage_billing_reconciliation": reconciliation.run_wage_billing_reconciliation,
+    "client_turnover": activity.run_client_turnover,
+    "appointment_conversion_by_rep": appointments.run_appointment_conversion_by_rep,
+    "search_movements": lookups.run_search_movements,
 }
 
 # Reports whose inputs the back-office tables do not hold as such (menus and
@@ -74,21 +85,62 @@ REPORTS = {
 # registro.plans.payroll.payroll_due and registro.plans.confirmations.
 
 
+def _month(text: str) -> tuple[int, int]:
+    day = dt.date.fromisoformat(f"{text}-01")
+    return day.year, day.month
+
+
+# How the text of a parameter is read, by the type that the report declares.
+READERS: dict[str, Callable] = {
+    "int": int,
+    "str": str,
+    "dt.date": dt.date.fromisoformat,
+    "tuple[int, int]": _month,
+    "Sequence[int]": lambda text: tuple(int(n) for n in text.split(",")),
+    "list[tuple[int, int]]": lambda text: [_month(m) for m in text.split(",")],
+}
+
+
+def parameters(report: Callable) -> dict[str, str]:
+    """Names and declared types of what a report takes besides the session and the folder."""
+    return {p.name: p.annotation.removesuffix(" | None") for p in list(inspect.signature(report).parameters.values())[2:]}
+
+
+def arguments(report: Callable, given: list[str], today: dt.date) -> dict:
+    """The report's arguments from ``name=value`` texts; its day, year and month are today's unless given."""
+    takes = parameters(report)
+    found = {}
+    for item in given:
+        name, equals, text = item.partition("=")
+        if not equals or name not in takes:
+            raise ValueError(f"cannot set {item!r}; the report takes {', '.join(takes) or 'no parameters'}")
+        found[name] = READERS[takes[name]](text)
+    day = found.get("as_of", today)
+    now = {"as_of": day, "fiscal_year": day.year, "year": day.year, "anno": day.year, "mese": day.month}
+    return {name: value for name, value in now.items() if name in takes} | found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m registro", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("report", help="report name, or 'list'")
     parser.add_argument("--data", help="folder holding <table>.parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--checkpoint-dir", help="shared folder for intermediate output, if the session has none")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.report == "list":
-        print("\n".join(sorted(REPORTS)))
+        for name in sorted(REPORTS):
+            print(name, *parameters(REPORTS[name]))
         return 0
     if args.report not in REPORTS or not args.data:
         parser.error(f"unknown report {args.report!r} or missing --data; see 'list'")
+    try:
+        chosen = arguments(REPORTS[args.report], args.set, dt.datetime.now(dt.timezone.utc).date())
+    except ValueError as error:
+        parser.error(str(error))
 
     from pyspark.sql import SparkSession
 
@@ -103,7 +155,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = REPORTS[args.report](spark, args.data)
+    result = REPORTS[args.report](spark, args.data, **chosen)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

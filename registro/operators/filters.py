@@ -7,6 +7,7 @@ filter, while a key present with value None matches nothing (SQL ``= NULL``).
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -77,16 +78,25 @@ def created_after(params: Mapping, key: str = "created_after", col: str = "creat
     return F.col(col) >= instant(params[key])
 
 
-def since(col: str, now: dt.datetime, last: dt.timedelta | None = None, this: str | None = None) -> Column:
-    """Rows at or after ``now - last``, or since the start of now's day, week, month or year.
+def since(col: str, now: dt.datetime, last: dt.timedelta | None = None, this: str | None = None,
+          months: int | None = None) -> Column:
+    """Rows at or after ``now - last``, of the last ``months``, or since the start of now's day, week, month or year.
 
     There is no upper bound: rows after ``now`` match too. Weeks start on Monday.
     """
     if last is not None:
         return F.col(col) >= instant(now - last)
+    if months is not None:
+        return F.col(col) >= instant(months_before(now, months))
     return F.col(col) >= instant(period_start(now, this))
 
 
+def months_before(now: dt.datetime, months: int) -> dt.datetime:
+    """The same day and time ``months`` calendar months earlier; a day that month lacks becomes its last one."""
+    year, month = divmod(now.year * 12 + now.month - 1 - months, 12)
+    return now.replace(year=year, month=month + 1, day=min(now.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def period_start(now: dt.datetime, this: str) -> dt.datetime:
     """Start of ``now``'s day, Monday-based week, month or year (``now`` in UTC)."""
     day = now.replace(hour=0, minute=0, second=0, microsecond=0)

@@ -26,6 +26,8 @@ OUTCOME_COUNTERS = {
     "interessato": ("interessato",),
     "rinviato_o_non_presente": ("rinviato", "non presente"),
 }
+# An appointment with one of these outcomes, or none, did not take place (yet).
+NOT_HELD = (AWAITING, "rinviato", "non presente", "annullato")
 COUNTERS = ["presi", "esitati", *OUTCOME_COUNTERS]
 
 
@@ -122,6 +124,19 @@ def appointment_funnel_by_rep(appointments: DataFrame) -> DataFrame:
     return out.filter(any_positive)
 
 
+def appointment_conversion_by_rep(appointments: DataFrame) -> DataFrame:
+    """Per sales rep and month of the appointment: held appointments, those signed, and their share."""
+    day, esito = utc_date("data_appt"), F.col("esito")
+    held = appointments.filter(F.col("data_appt").isNotNull() & esito.isNotNull() & ~esito.isin(*NOT_HELD))
+    counts = held.groupBy("commerciale", F.year(day).alias("anno"), F.month(day).alias("mese")).agg(
+        F.count(F.lit(1)).alias("svolti"), F.count_if(esito == "firma precontratto").alias("firmati"))
+    return counts.withColumn("quota_firmati", F.col("firmati") / F.col("svolti"))
+
+
+def run_appointment_conversion_by_rep(spark: SparkSession, base: str) -> DataFrame:
+    return appointment_conversion_by_rep(read_table(spark, base, "appuntamenti"))
+
+
 def run_appointment_funnel(spark: SparkSession, base: str) -> DataFrame:
     return appointment_funnel(read_table(spark, base, "appuntamenti"))
 
@@ -136,6 +151,14 @@ def run_appointment_funnel_by_rep(spark: SparkSession, base: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
+APPOINTMENT_CONVERSION_BY_REP_SQL = """
+SELECT commerciale, year(giorno)::INTEGER AS anno, month(giorno)::INTEGER AS mese, count(*)::BIGINT AS svolti,
+       (count(*) FILTER (esito = 'firma precontratto'))::BIGINT AS firmati, avg((esito = 'firma precontratto')::INTEGER) AS quota_firmati
+FROM (SELECT commerciale, esito, timezone('UTC', data_appt) AS giorno FROM appuntamenti)
+WHERE giorno IS NOT NULL AND esito NOT IN ('in attesa di esito', 'rinviato', 'non presente', 'annullato')
+GROUP BY ALL
+"""
+
 _CALENDAR_SQL = """
 d AS (SELECT data_presa_appt AS b, CAST(timezone('UTC', data_appt) AS DATE) AS a FROM appuntamenti),
 bounds AS (SELECT CASE WHEN min(b) IS NOT NULL AND min(a) IS NOT NULL THEN least(min(b), min(a)) END AS lo,

@@ -47,6 +47,12 @@ def recent_movements(movements: DataFrame, now: dt.datetime, last: dt.timedelta
     return movements.filter(P.since("created_at", now, last=last, this=this))
 
 
+def search_movements(movements: DataFrame, now: dt.datetime, months: int, params: Mapping) -> DataFrame:
+    """Movements created in the last ``months`` whose description is LIKE ``contains``, largest amount first."""
+    rows = P.where_all(movements, P.since("created_at", now, months=months), P.contains_any(params, "contains", "descrizione"))
+    return paging.order_by(rows, "importo", "desc")
+
+
 def run_lookup_rows(spark: SparkSession, base: str) -> DataFrame:
     return lookup(read_table(spark, base, "contracts"), "commerciale", "Marzani Lia",
                   ["id", "ragione_sociale_appaltante", "email_referente"])
@@ -73,6 +79,10 @@ def run_recent_movements(spark: SparkSession, base: str) -> DataFrame:
     return recent_movements(read_table(spark, base, "movimenti"), dt.datetime(2024, 12, 31, 12), dt.timedelta(hours=72))
 
 
+def run_search_movements(spark: SparkSession, base: str, contains: str = "%affitto%", months: int = 3) -> DataFrame:
+    return search_movements(read_table(spark, base, "movimenti"), dt.datetime(2024, 12, 31, 12), months, {"contains": contains})
+
+
 def run_page_newest(spark: SparkSession, base: str) -> DataFrame:
     rows = paging.page(read_table(spark, base, "movimenti"),
                        {"direction": "desc", "cursor": dt.datetime(2024, 6, 1)}, 5, tie="id")
@@ -104,6 +114,8 @@ MOVEMENTS_IN_RANGE_SQL = ("SELECT * FROM movimenti WHERE importo > 1000.00 AND i
                           "AND data_pagamento >= DATE '2024-01-01'")
 ACCOUNTS_CREATED_AFTER_SQL = "SELECT * FROM conti_correnti WHERE created_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00'"
 RECENT_MOVEMENTS_SQL = "SELECT * FROM movimenti WHERE created_at >= TIMESTAMPTZ '2024-12-28 12:00:00+00'"
+SEARCH_MOVEMENTS_SQL = ("SELECT * FROM movimenti WHERE created_at >= TIMESTAMPTZ '2024-09-30 12:00:00+00' "
+                        "AND descrizione ILIKE '%affitto%'")
 PAGE_NEWEST_SQL = """
 SELECT id, id_conto_corrente, importo, data_pagamento, created_at FROM movimenti
 WHERE created_at < TIMESTAMPTZ '2024-06-01 00:00:00+00' ORDER BY created_at DESC, id DESC LIMIT 5

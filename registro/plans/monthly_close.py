@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registro.plans import commissions, confirmations, payroll, revenue, unpaid
+from registro.session import work_path
+from registro.sources.tables import read_table
 
 # How Spark words an error that a query raises about its own data.
 REFUSAL = re.compile(r"\[USER_RAISED_EXCEPTION\] (.+?)(?: SQLSTATE.*)?$", re.MULTILINE)
@@ -72,3 +74,15 @@ def monthly_close(
             F.lit(path).alias("percorso"), "righe", "errore",
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+INPUTS = ("contracts", "employee", "fatture_mensili", "conferme_mensili", "conferme", "paghe", "province")
+
+
+def run_monthly_close(
+    spark: SparkSession, base: str, anno: int, mese: int, sick_leave: str | None = None, folder: str | None = None,
+) -> DataFrame:
+    """Close one month; ``sick_leave`` is the path of the table of sick-leave months, if there is one."""
+    sick = [spark.read.parquet(sick_leave)] if sick_leave else []
+    tables = {name: read_table(spark, base, name) for name in INPUTS}
+    return monthly_close(spark, tables, sick, anno, mese, folder or work_path(spark, "monthly_close"))

@@ -1,15 +1,17 @@
+import datetime as dt
 import os
 
 import pytest
 
 from table_folders import sf_dir
-from registro.__main__ import REPORTS, main
+from registro.__main__ import READERS, REPORTS, arguments, main, parameters
 
 
 def test_list_names_every_report(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
-    assert listed == sorted(REPORTS) and "account_balances" in listed
+    listed = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in listed] == sorted(REPORTS)
+    assert "sales_commissions anno mese rep" in listed
 
 
 def test_unknown_report_is_refused():
@@ -21,3 +23,31 @@ def test_report_written_to_a_new_folder(spark, scratch):
     out = os.path.join(scratch, "stats")
     assert main(["collection_stats", "--data", sf_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_parameters_default_to_today():
+    today = dt.date(2025, 2, 7)
+    assert arguments(REPORTS["account_balances"], [], today) == {"as_of": today, "fiscal_year": 2025}
+    assert arguments(REPORTS["account_balances"], ["as_of=2023-12-31", "tenant=4"], today) == {
+        "as_of": dt.date(2023, 12, 31), "fiscal_year": 2023, "tenant": 4}
+    assert arguments(REPORTS["sales_commissions"], ["mese=1", "rep=Neri = Figli"], today) == {"anno": 2025, "mese": 1, "rep": "Neri = Figli"}
+    assert arguments(REPORTS["client_turnover"], ["first=2025-01"], today) == {"first": (2025, 1)}
+    assert arguments(REPORTS["collection_worklist"], ["years=2024,2025"], today) == {"years": (2024, 2025)}
+    assert arguments(REPORTS["collection_stats"], [], today) == {}
+
+
+def test_every_parameter_can_be_set():
+    assert {kind for report in REPORTS.values() for kind in parameters(report).values()} <= set(READERS)
+
+
+@pytest.mark.parametrize("wrong", ["meze=3", "mese", "mese=March"])
+def test_wrong_parameter_is_refused(wrong):
+    with pytest.raises(SystemExit):
+        main(["monthly_revenue", "--data", "/nowhere", "--set", wrong])
+
+
+def test_month_close_for_a_chosen_month(spark, scratch):
+    out = os.path.join(scratch, "close")
+    assert main(["monthly_close", "--data", sf_dir("sf0.001"), "--set", "anno=2024", "--set", "mese=2", "--out", out]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 7 and {(r.anno, r.mese) for r in rows} == {(2024, 2)}
