@@ -1,10 +1,11 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words. Slot i draws its source with the
-point frac(i * golden ratio), looked up in the sources' cumulative shares: every stretch of
-the sequence, not only the whole, is close to the target mixture, and a rerun gives the
-same sequence. The k-th slot of a source takes the k-th block of its shuffled documents,
-which start over when they run out.
+The mix is a sequence of slots of equally many words. A source has as many slots as hold its
+whole target, the last one partly filled, so that a small source is never left out. Its slots
+are evenly spaced over the sequence, and the sources' first slots are set apart by multiples of
+the golden ratio: every stretch of the sequence, not only the whole, is close to the target
+mixture, and a rerun gives the same sequence. The k-th slot of a source takes the k-th block of
+its shuffled documents, which start over when they run out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from registro.llm.tables import written
 GOLDEN = 0.6180339887498949
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 MIN_SLOTS, MAX_BLOCK = 1 << 16, 1 << 20
-SHARE_CELLS = 4096
+SLOT_CELL = 1000
 
 
 class Mix(NamedTuple):
@@ -59,7 +60,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passe
     """Mix all documents so that their sources' words stand in the proportion of their weights.
 
     Sources in code point order, the missing source last, weigh ``weights`` in turn. The mix
-    has as many words as ``docs``. No document is taken more than ``max_passes`` times.
+    has as many words as ``docs``, with each source's target rounded up to whole words. No
+    document is taken more than ``max_passes`` times.
     Missing, empty and blank texts have no words and fill no slot. Rows that repeat an id or
     have none are documents of their own. Other columns are ignored.
     """
@@ -72,38 +74,27 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passe
 
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, min(total // MIN_SLOTS, MAX_BLOCK))
-    slots = written(running_total(_schedule(sources, total, -(-total // block)), "source", "at", "one", "rank"), "mix-slots")
+    slots = written(running_total(_schedule(sources, block), "mix", "at", "one", "slot", ties=("source",), cell_rows=SLOT_CELL), "mix-slots")
 
     placed = written(running_total(rows, "source", "draw", "size", "begin", ties=("id", "size")), "mix-placed")
     filled = placed.filter("size > 0").join(
-        sources.select(F.col("source").alias("_source"), "source_size", "target"), F.col("source").eqNullSafe(F.col("_source")),
+        sources.select(F.col("source").alias("_source"), "source_size", F.ceil("target").alias("quota")), F.col("source").eqNullSafe(F.col("_source")),
     )
     # A document's pass p fills the words from begin + p * source_size on of its source's endless stream.
-    last = F.least(F.lit(max_passes - 1), F.ceil(F.col("target") / F.col("source_size")))
-    passes = filled.withColumn("pass", F.explode(F.sequence(F.lit(0), last.cast("int")))).withColumn("from", F.col("begin") + F.col("pass") * F.col("source_size"))
-    blocks = passes.withColumn("block", F.explode(F.expr(f"sequence(from div {block}, (from + size - 1) div {block})")))
-    words = F.expr(f"least(b.from + b.size, (b.block + 1) * {block}) - greatest(b.from, b.block * {block})")
+    passes = filled.withColumn("pass", F.explode(F.expr("sequence(0, cast((quota - 1) div source_size as int))"))).withColumn("from", F.col("begin") + F.col("pass") * F.col("source_size"))
+    passes = passes.filter("from < quota").withColumn("upto", F.least(F.col("from") + F.col("size"), "quota"))
+    blocks = passes.withColumn("block", F.explode(F.expr(f"sequence(from div {block}, (upto - 1) div {block})")))
+    words = F.expr(f"least(b.upto, (b.block + 1) * {block}) - greatest(b.from, b.block * {block})")
     pieces = blocks.alias("b").join(slots.alias("s"), F.expr("b.source <=> s.source and b.block = s.rank")).select("s.slot", "b.source", "b.id", "b.pass", words.alias("words"), F.expr(f"b.block = b.from div {block}").alias("first"))
     return Mix(sources, placed, pieces)
 
 
-def _schedule(sources: DataFrame, total: int, n_slots: int) -> DataFrame:
-    """The source of each slot: slot, source, at (slot over number of slots), one."""
+def _schedule(sources: DataFrame, block: int) -> DataFrame:
+    """All slots of all sources: source, rank (slots of the source before it), at (its place in the mix, 0 to 1), mix, one."""
     order = Window.orderBy(F.col("source").asc_nulls_last())  # one row for each source
-    upto = F.sum(F.col("target") / F.lit(float(max(total, 1)))).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    shares = sources.filter("target > 0").select("source", upto.alias("high"))
-    shares = shares.withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
-    shares = shares.withColumn("high", F.when(F.lead("high").over(order).isNull(), 1.0).otherwise(F.col("high")))
-    shares = shares.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high"))))
-    slots = sources.sparkSession.range(n_slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1).alias("point"))
-    slots = slots.withColumn("cell", _cell("point"))
-    return slots.join(shares, "cell").filter("point >= low and point < high").select(
-        "slot", "source", (F.col("slot") / F.lit(max(n_slots, 1))).alias("at"), F.lit(1).alias("one"),
-    )
-
-
-def _cell(share: str) -> Column:
-    return F.least(F.floor(F.col(share) * SHARE_CELLS), F.lit(SHARE_CELLS - 1))
+    slots = sources.filter("target > 0").select("source", F.ceil(F.ceil("target") / block).alias("n"), (F.row_number().over(order) * GOLDEN % 1).alias("phase"))
+    slots = slots.withColumn("rank", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    return slots.select("source", "rank", ((F.col("rank") + F.col("phase")) / F.col("n")).alias("at"), F.lit(0).alias("mix"), F.lit(1).alias("one"))
 
 
 def run_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:

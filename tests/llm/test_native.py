@@ -105,3 +105,15 @@ def test_mix_meets_targets(spark):
     assert all(n <= 3 * sizes[i][0] for i, n in taken.items())
     assert all(abs(by_source[s] - r.target) <= 0.01 * total / len(sources) for s, r in sources.items())
     assert mix_sources(docs.limit(0)).pieces.count() == 0
+
+
+def test_mix_holds_tiny_sources_beside_a_large_one(spark):
+    """Invented sources of 5 words each, where a slot of the mix is longer than all they may give."""
+    large = [(i, "word " * 50_000, "large") for i in range(60)]
+    tiny = [(100 + i, "just a few words here", f"tiny {i}") for i in range(30)]
+    mix = mix_sources(spark.createDataFrame(large + tiny, "doc_id long, text string, source string").repartition(4))
+    taken = {r.source: r.n for r in mix.pieces.groupBy("source").agg(F.sum("words").alias("n")).collect()}
+    assert {s: n for s, n in taken.items() if s != "large"} == {s: 15 for _, _, s in tiny}
+    assert abs(taken["large"] - (60 * 50_000 + 30 * 5 - 30 * 15)) <= 1
+    slots = sorted(r.slot for r in mix.pieces.select("slot").distinct().collect())
+    assert slots == list(range(len(slots)))
