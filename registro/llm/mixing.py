@@ -25,9 +25,10 @@ SLOT_CELL = 1000
 
 
 class Mix(NamedTuple):
-    """``sources``: source, source_size, weight, target. ``placed``: id, source, size and begin
-    (words before the document in its source's shuffled order). ``pieces``: slot, source, id,
-    pass, words, first: which documents fill which slot, and whether a document begins there."""
+    """``sources``: source, source_size, weight, target. ``placed``: row (a number of
+    each document's own), id, source, size and begin (words before the document in its source's
+    shuffled order). ``pieces``: slot, source, row, id, pass, words, first: which documents fill
+    which slot, and whether a document begins there."""
 
     sources: DataFrame
     placed: DataFrame
@@ -65,8 +66,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passe
     Missing, empty and blank texts have no words and fill no slot. Rows that repeat an id or
     have none are documents of their own. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"), word_count(text_column).alias("size"))
-    rows = written(rows.withColumn("draw", uniform(F.lit(seed), "id")), "mix-rows")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"), word_count(text_column).alias("size"), uniform(F.lit(seed), id_column, text_column).alias("draw"))
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "mix-rows")
     order = Window.orderBy(F.col("source").asc_nulls_last())  # one row for each source
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.row_number().over(order) - 1, F.lit(len(weights))) + 1).cast("int"))
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passe
     passes = passes.filter("from < quota").withColumn("upto", F.least(F.col("from") + F.col("size"), "quota"))
     blocks = passes.withColumn("block", F.explode(F.expr(f"sequence(from div {block}, (upto - 1) div {block})")))
     words = F.expr(f"least(b.upto, (b.block + 1) * {block}) - greatest(b.from, b.block * {block})")
-    pieces = blocks.alias("b").join(slots.alias("s"), F.expr("b.source <=> s.source and b.block = s.rank")).select("s.slot", "b.source", "b.id", "b.pass", words.alias("words"), F.expr(f"b.block = b.from div {block}").alias("first"))
+    pieces = blocks.alias("b").join(slots.alias("s"), F.expr("b.source <=> s.source and b.block = s.rank")).select("s.slot", "b.source", "b.row", "b.id", "b.pass", words.alias("words"), F.expr(f"b.block = b.from div {block}").alias("first"))
     return Mix(sources, placed, pieces)
 
 
@@ -100,9 +101,9 @@ def _schedule(sources: DataFrame, block: int) -> DataFrame:
 def run_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources by weights 1, 2, 3 takes."""
     mix = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    taken = mix.pieces.groupBy("id").agg(F.sum("words").alias("taken"))
+    taken = mix.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     sources = mix.sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (
-        mix.placed.join(taken, "id", "left").join(sources, F.col("source").eqNullSafe(F.col("_source")))
+        mix.placed.join(taken, "row", "left").join(sources, F.col("source").eqNullSafe(F.col("_source")))
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source")
     )
