@@ -1,8 +1,9 @@
 """Find training documents that hold copies of benchmark items, edited ones included.
 
-Documents and items meet on short word n-grams. A place is a candidate if it holds a seed
-that is rare in the corpus, or several common ones. There the item is aligned with the
-document by the Smith-Waterman algorithm, which bears replaced, missing and added words.
+Documents and items meet on short word n-grams, the seeds. A place that holds one is a candidate
+if enough of the item's words occur there, as no alignment matches more. There the item is
+aligned with the document by the Smith-Waterman algorithm, which bears replaced, missing and
+added words.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from registro.llm import fingerprints as fp
 from registro.llm.tables import by_batch, written
 
 BLOCK_WORDS = 1 << 20  # words of benchmark items that a task holds at once
-RARE = 1e-6  # a seed is rare if it makes up no more of the corpus's words than this, or occurs RARE_COUNT times at most
-RARE_COUNT = 20
-COMMON_SEEDS = 3
 HIT_SCHEMA = "doc_id long, item_id long, score double, start long, end long"
 
 
@@ -129,42 +127,29 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, min_score: float = 0.5, se
 def _block_hits(texts: DataFrame, block: Block, min_score: float, seed_words: int) -> DataFrame:
     seeds, first = np.unique(block.seeds, return_index=True)
     last = np.append(first[1:], len(block.seeds))
-    context = texts.sparkSession.sparkContext
-    known = context.broadcast(seeds)
-
-    def count(batch: pa.RecordBatch) -> Iterator[list]:
-        counts, words = np.zeros(len(known.value), dtype=np.int64), 0
-        for _, text, _, found in _seed_hits(batch.column("text"), known.value, seed_words):
-            counts += np.bincount(found, minlength=len(counts))
-            words += len(text)
-        at = np.flatnonzero(counts)
-        yield [np.append(at, -1), np.append(counts[at], words)]
-
-    counted = texts.mapInArrow(by_batch(count, ["seed", "n"]), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()  # a row for each seed of the block
-    frequency = np.zeros(len(seeds) + 1, dtype=np.int64)
-    frequency[counted["seed"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
-    rare = frequency[:-1] <= max(RARE_COUNT, RARE * frequency[-1])
-    shared = context.broadcast((block, seeds, first, last, rare))
+    shared = texts.sparkSession.sparkContext.broadcast((block, seeds, first, last))
 
     def search(batch: pa.RecordBatch) -> Iterator[list]:
-        block, seeds, first, last, rare = shared.value
+        block, seeds, first, last = shared.value
         ids, hits = batch.column("doc_id").to_numpy(), []
         for row, words, at, found in _seed_hits(batch.column("text"), seeds, seed_words):
             n = last[found] - first[found]
             place = np.repeat(first[found], n) + (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
-            item, begins, special = block.item[place], np.repeat(at, n) - block.position[place], np.repeat(rare[found], n)
+            item, begins = block.item[place], np.repeat(at, n) - block.position[place]
             order = np.lexsort((begins, item))
-            item, begins, special = item[order], begins[order], special[order]
+            item, begins = item[order], begins[order]
             length = np.diff(block.edges)[item]
             # Seeds of an item whose implied beginnings lie within half its length are one place.
             cuts = np.flatnonzero(np.concatenate(([True], (item[1:] != item[:-1]) | (np.diff(begins) > length[1:] // 2))))
             for a, b in zip(cuts, np.append(cuts[1:], len(item))):
-                if special[a:b].any() or b - a >= COMMON_SEEDS:
-                    k, spare = item[a], int(length[a]) // 2
-                    low, high = max(0, int(begins[a]) - spare), int(begins[b - 1]) + int(length[a]) + spare
-                    score, start, end = align(block.words[block.edges[k]:block.edges[k + 1]], words[low:high])
-                    if score >= min_score * length[a]:
-                        hits.append((ids[row], block.ids[k], score / length[a], low + start, low + end))
+                k, spare = item[a], int(length[a]) // 2
+                low, high = max(0, int(begins[a]) - spare), int(begins[b - 1]) + int(length[a]) + spare
+                wanted, there = block.words[block.edges[k]:block.edges[k + 1]], words[low:high]
+                if np.isin(wanted, there).sum() < min_score * length[a]:
+                    continue
+                score, start, end = align(wanted, there)
+                if score >= min_score * length[a]:
+                    hits.append((ids[row], block.ids[k], score / length[a], low + start, low + end))
         if hits:
             yield [pa.array(x, kind) for x, kind in zip(zip(*hits), (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))]
 

@@ -113,3 +113,13 @@ def test_benchmark_copies(spark):
     assert set(found) == {(1, 0), (2, 1), (3, 2), (5, 4), (5, 5), (6, 6), *((100 + k, 7) for k in range(60))}
     assert (found[1, 0].score, found[1, 0].start, found[1, 0].end) == (1.0, 90, 120)
     assert benchmark_hits(table.limit(0), bench).count() == benchmark_hits(table, bench.limit(0)).count() == 0
+
+
+def test_frequent_copies_of_items_with_few_seeds(spark):
+    """Invented items that are copied so often that all their word n-grams are common; the longest has four words replaced."""
+    items = ["red fox runs", "blue owls sleep late", " ".join(f"v{k}" for k in range(16))]
+    edited = " ".join("other" if k in (3, 7, 10, 13) else f"v{k}" for k in range(16))
+    copies = [*items[:2], edited]
+    docs = [(i, f"a{i} b{i} c{i} {copies[i % 3]} d{i} e{i} f{i}") for i in range(180)]
+    found = benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.score) for r in found.collect()} == {(i, i % 3, (1.0, 1.0, 0.5)[i % 3]) for i in range(180)}
