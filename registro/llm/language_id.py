@@ -22,7 +22,6 @@ from registro.llm.tables import by_batch, written
 
 ORDER = 4  # characters of a gram, 16 bits each in a 64-bit key
 DISCOUNT = 0.75
-MIN_SHARE = 1e-6  # grams below this share of a language's text are left to the shorter grams, so a model has 1e6 at most for each length
 SHARPNESS = 20.0  # how fast the score falls off with the difference in nats per character
 UNKNOWN = "und"
 
@@ -109,9 +108,7 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang")
         # Shorter grams count the distinct characters before them, not their occurrences.
         context = F.shiftrightunsigned("gram", 16)
         contexts = counts.groupBy("lang", context.alias("gram")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
-        least = counts.groupBy("lang").agg((F.sum("n") * MIN_SHARE).alias("least"))
-        often = [x.join(least, "lang").filter("n >= least").drop("least").toPandas() for x in (counts, contexts)]  # at most 1 / MIN_SHARE rows a language
-        levels.append(often)
+        levels.append([x.toPandas() for x in (counts, contexts)])  # a row for each distinct gram of a language
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))
         counts = counts.groupBy("lang", shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n"))
     return _model(levels[::-1])

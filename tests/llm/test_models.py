@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from registro.llm.decontamination import align, benchmark_hits
-from registro.llm.language_id import predict, train, with_rejection
+from registro.llm.language_id import character_grams, predict, train, with_rejection
 from registro.llm.token_index import Encoder, Shard, read_token_index, write_shard, write_token_index
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -123,3 +123,12 @@ def test_frequent_copies_of_items_with_few_seeds(spark):
     docs = [(i, f"a{i} b{i} c{i} {copies[i % 3]} d{i} e{i} f{i}") for i in range(180)]
     found = benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.score) for r in found.collect()} == {(i, i % 3, (1.0, 1.0, 0.5)[i % 3]) for i in range(180)}
+
+
+def test_large_language_keeps_its_rare_words(spark):
+    """Two invented, related languages: the larger one has three million characters, and the asked words once."""
+    large, small = ["the cat sat on a mat " * 5000] * 30 + ["quixotic zephyr"], ["the cat sat on a mat", "quixotik zephir"]
+    model = train(spark.createDataFrame([(t, "large") for t in large] + [(t, "small") for t in small], "text string, lang string"))
+    assert len(model.grams[-1][0]) == len(np.unique(character_grams([large[0], large[-1], *small])[0]))
+    asked = spark.createDataFrame([(1, "quixotic zephyr"), (2, "quixotik zephir")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predict(asked, model).collect()} == {1: "large", 2: "small"}
