@@ -162,7 +162,8 @@ def score(docs: DataFrame, model: Model | None, id_column: str = "doc_id", text_
             if model is None:
                 yield [ids, np.full(j - i, 0.5), np.zeros(j - i, np.int32), np.ones(j - i)]
                 continue
-            f = _attend(model, *_coded(model, data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]))
+            code, edges = _coded(model, data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            f = _attend(model, code, edges)
             top = np.maximum.reduceat(f["weight"], edges[:-1])
             at = np.flatnonzero(f["weight"] == top[f["bag"]])
             at = at[np.unique(f["bag"][at], return_index=True)[1]] - edges[:-1]

@@ -44,7 +44,7 @@ def test_held_out_documents_and_odd_rows(spark):
     columns = "doc_id long, text string, quality int"
     model = pq.train(spark.createDataFrame(rows[:600] + [(None, None, 1), (7, "x", None)], columns))
     odd = [(-1, None, 5), (-2, "", 5), (-3, "x", 5), (None, rows[0][1], 5), (-4, text(draw, False) * 800, 5), (-4, text(draw, False) * 800, 5)]
-    assert len(odd[-1][1]) > 2 * fp.CHUNK // 2
+    assert len(odd[-1][1]) > fp.CHUNK
     found = pq.score(spark.createDataFrame(rows[600:] + odd, columns).withColumnRenamed("quality", "score"), model).collect()
     assert len(found) == 306 and all(0 <= r.score <= 1 for r in found)
     by_id = {r.doc_id: r for r in found}
