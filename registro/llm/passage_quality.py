@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registro.llm import fingerprints as fp
-from registro.llm.tables import by_batch, written
+from registro.llm.tables import by_batch
 
 PASSAGE = 600  # bytes
 BUCKETS = 1024  # inputs of a passage
@@ -129,22 +129,25 @@ def fit(x: np.ndarray, edges: np.ndarray, label: np.ndarray, seed: int = 0) -> M
     return m
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", most_rows: int = LABELLED_ROWS) -> Model | None:
-    """A model from documents labelled 0 or 1; None if there are none.
+def train(docs: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id", text_column: str = "text",
+          most_rows: int = LABELLED_ROWS) -> Model | None:
+    """A model from ``docs`` and their ``labels`` (0 or 1, joined on the id); None if there are none.
 
-    At most about ``most_rows`` labelled documents are used, drawn by a hash of the text. They are
-    learned from in one task, and only the parameters come to the driver.
+    At most ``most_rows`` labels are used, drawn by a hash of the id. So few rows can be sent to
+    every task that reads the documents, which then never move. The model is learned in one task,
+    and only its parameters come to the driver. Missing ids and labels are left out.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("double").alias("label")).dropna(subset=["label"])
-    share = min(1.0, most_rows / max(rows.count(), 1))
-    rows = rows.filter(F.shiftrightunsigned(F.xxhash64("text"), 11) < int(share * 2**53))
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).dropna()
+    known = known.orderBy(F.xxhash64("id"), "label").limit(most_rows)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["text", "label"])
+        frame = frame.sort_values(["id", "text", "label"])
         x, edges = passages(*fp.text_bytes(pa.array(frame["text"], pa.string())))
         return pd.DataFrame({"model": [pickle.dumps(fit(x, edges, frame["label"].to_numpy(np.float32)))]})
 
-    found = rows.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(learn, "model binary").first()
+    rows = texts.join(F.broadcast(known), "id").withColumn("all", F.lit(0))
+    found = rows.groupBy("all").applyInPandas(learn, "model binary").first()
     return pickle.loads(found.model) if found else None
 
 
@@ -178,6 +181,5 @@ def run_passage_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    known = written(docs.join(labels.filter(~held_out).dropna(), "doc_id"), "labelled-documents")
-    scored = score(docs, train(known))
+    scored = score(docs, train(docs, labels.filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passage", "weight")

@@ -42,7 +42,8 @@ def test_held_out_documents_and_odd_rows(spark):
     draw = random.Random(2)
     rows = [(i, text(draw, i % 3 == 0), int(i % 3 != 0)) for i in range(900)]
     columns = "doc_id long, text string, quality int"
-    model = pq.train(spark.createDataFrame(rows[:600] + [(None, None, 1), (7, "x", None)], columns))
+    known = spark.createDataFrame(rows[:600] + [(None, None, 1), (-7, "x", None)], columns)
+    model = pq.train(known.drop("quality"), known.drop("text"))
     odd = [(-1, None, 5), (-2, "", 5), (-3, "x", 5), (None, rows[0][1], 5), (-4, text(draw, False) * 800, 5), (-4, text(draw, False) * 800, 5)]
     assert len(odd[-1][1]) > fp.CHUNK
     found = pq.score(spark.createDataFrame(rows[600:] + odd, columns).withColumnRenamed("quality", "score"), model).collect()
@@ -56,7 +57,6 @@ def test_held_out_documents_and_odd_rows(spark):
 
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    none = docs.selectExpr("text", "1 AS quality").limit(0)
-    assert pq.train(none) is None
+    assert pq.train(docs, docs.selectExpr("doc_id", "1 AS quality").limit(0)) is None
     assert [r.score for r in pq.score(docs, None).collect()] == [0.5]
     assert pq.score(docs.limit(0), None).count() == 0
