@@ -5,20 +5,20 @@ Sources are file streams with a declared schema. Every job runs with an
 progress to its checkpoint folder and stops, so the next run resumes exactly
 where the last one stopped (or where it was killed). Appending jobs use the
 file sink, which is exactly-once through its commit log. Jobs that keep a
-running aggregate publish, per micro-batch, either its complete result (small
-aggregates) or only the keys it changed, as version ``batch=<id>``; a
-re-executed batch rewrites its own version, and readers take the newest
-version of each key.
+running aggregate publish, per micro-batch, the keys it changed as one version
+of a table (``registro.sources.versions``). Versions are merged as they
+accumulate, so reading the current result costs the same after ten batches and
+after thousands.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from registro.sources.versions import VersionedTable
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -51,37 +51,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"streaming job {name or ''} failed: {error}")
 
 
-def version_sink(root: str):
-    """foreachBatch writer: what a micro-batch emits (its complete result, or in update
-    mode the keys it changed) becomes version ``batch=<id>``; a re-run rewrites it."""
+def version_sink(table: VersionedTable, part: str):
+    """foreachBatch writer: what a micro-batch emits (in update mode, the keys it changed) becomes the version
+    of its number. A batch that runs again after a failure finds its version there and leaves it."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+        table.publish({part: df}, batch_id)
 
     return write
-
-
-def published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All versions written by ``version_sink``, with their ``batch``; no rows if nothing has landed yet."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
-
-
-def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version written by ``version_sink``."""
-    versions = published(spark, root, schema)
-    newest = versions.agg(F.max("batch").alias("_newest"))
-    return versions.join(newest, versions.batch == newest._newest).select(*schema.fieldNames())
-
-
-def newest_versions(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest published row of every key written by ``version_sink`` in update mode (NULL keys included)."""
-    versions = published(spark, root, schema)
-    newest = F.max("batch").over(Window.partitionBy(*keys))
-    return versions.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest")).select(
-        *schema.fieldNames())

@@ -16,9 +16,8 @@ from registro.functions import fiscal_cutoff
 from registro.plans.balances import DIFF, PLAIN, PLAIN_MESSAGES, account_error, movement_value
 from registro.plans.ingest import classify_movements
 from registro.sources.schemas import MOVIMENTI
-from registro.streaming.common import (
-    file_stream, newest_versions, run_available, use_rocksdb_state, version_sink,
-)
+from registro.sources.versions import Part, VersionedTable, newest
+from registro.streaming.common import file_stream, run_available, use_rocksdb_state, version_sink
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("id_conto_corrente", T.LongType()), T.StructField("data_pagamento", T.DateType()),
@@ -39,9 +38,9 @@ def stream_daily_net(movements: DataFrame, last_day: dt.date) -> DataFrame:
         F.sum(movement_value(PLAIN)).cast(DIFF).alias("valore"))
 
 
-def current_daily_net(spark: SparkSession, root: str) -> DataFrame:
-    """The newest total of every (account, day) published by ``stream_account_balances``."""
-    return newest_versions(spark, root, DAILY_SCHEMA, ["id_conto_corrente", "data_pagamento"])
+def daily_totals(spark: SparkSession, root: str) -> VersionedTable:
+    """What ``stream_account_balances`` publishes: the newest total of every account and day."""
+    return VersionedTable(spark, f"{root}/daily", {"giorni": Part(DAILY_SCHEMA, newest("id_conto_corrente", "data_pagamento"))})
 
 
 def balances_from_daily(accounts: DataFrame, daily: DataFrame, fiscal_year: int, as_of: dt.date) -> DataFrame:
@@ -74,9 +73,10 @@ def stream_account_balances(
     """
     use_rocksdb_state(spark)
     daily = stream_daily_net(file_stream(spark, landing, MOVIMENTI, max_files), fiscal_cutoff(fiscal_year, as_of))
-    writer = daily.writeStream.outputMode("update").foreachBatch(version_sink(f"{root}/daily"))
+    totals = daily_totals(spark, root)
+    writer = daily.writeStream.outputMode("update").foreachBatch(version_sink(totals, "giorni"))
     run_available(writer, f"{root}/checkpoint", "account_balances")
-    return balances_from_daily(accounts, current_daily_net(spark, f"{root}/daily"), fiscal_year, as_of)
+    return balances_from_daily(accounts, totals.read("giorni"), fiscal_year, as_of)
 
 
 CLEAN, QUARANTINE = "pulito", "quarantena"

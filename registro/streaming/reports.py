@@ -1,19 +1,21 @@
 """Streaming versions of the funnel, confirmation, reset and listing reports.
 
 Aggregating jobs keep one row per day or client-month in state
-(the state follows the size of those dimensions, not the number of records).
-The funnel's small daily table is published whole each micro-batch; the
-others publish only the keys a batch changed. The report itself is then a
-small batch computation over the newest versions.
+(the state follows the size of those dimensions, not the number of records)
+and publish the keys that each micro-batch changed. The report itself is then a
+small batch computation over what has been published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from registro.functions import instant
 from registro.plans.activity import MONTH_KEY
@@ -21,9 +23,8 @@ from registro.plans.appointments import COUNTERS, daily_counters, funnel_from_da
 from registro.plans.confirmations import ATTENDANCE, INVOICE, PAYMENT
 from registro.plans.listings import extract_listings
 from registro.sources.schemas import APPUNTAMENTI, CONFERME, LISTING_PAGES
-from registro.streaming.common import (
-    file_stream, latest_snapshot, newest_versions, published, run_available, version_sink,
-)
+from registro.sources.versions import Part, VersionedTable, combined, newest
+from registro.streaming.common import file_stream, run_available, use_rocksdb_state, version_sink
 
 DAILY_SCHEMA = T.StructType(
     [T.StructField("giorno", T.DateType())]
@@ -39,9 +40,10 @@ def stream_appointment_funnel(spark: SparkSession, landing: str, root: str, max_
     range grows count every record seen.
     """
     daily = daily_counters(file_stream(spark, landing, APPUNTAMENTI, max_files))
-    run_available(daily.writeStream.outputMode("complete").foreachBatch(version_sink(f"{root}/daily")),
+    days = VersionedTable(spark, f"{root}/daily", {"giorni": Part(DAILY_SCHEMA, newest("giorno"))})
+    run_available(daily.writeStream.outputMode("update").foreachBatch(version_sink(days, "giorni")),
                   f"{root}/checkpoint", "appointment_funnel")
-    funnel = funnel_from_daily(latest_snapshot(spark, f"{root}/daily", DAILY_SCHEMA))
+    funnel = funnel_from_daily(days.read("giorni"))
     return funnel.select("data_inizio", "data_fine", "livello_dettaglio",
                          *[f"tot_appt_{n}" for n in COUNTERS], "etichetta")
 
@@ -65,34 +67,63 @@ def stream_month_confirmations(spark: SparkSession, landing: str, root: str,
     flags = rows.groupBy(*MONTH_KEY).agg(
         *[F.bool_or(whole & (F.col("conferma") == F.lit(kind))).alias(n) for n, kind in FLAGS.items()]
     )
-    run_available(flags.writeStream.outputMode("update").foreachBatch(version_sink(f"{root}/flags")),
+    months = VersionedTable(spark, f"{root}/flags", {"mesi": Part(FLAGS_SCHEMA, newest(*MONTH_KEY))})
+    run_available(flags.writeStream.outputMode("update").foreachBatch(version_sink(months, "mesi")),
                   f"{root}/checkpoint", "month_confirmations")
-    latest = newest_versions(spark, f"{root}/flags", FLAGS_SCHEMA, MONTH_KEY)
-    return latest.select(*MONTH_KEY, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in FLAGS])
+    return months.read("mesi").select(*MONTH_KEY, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in FLAGS])
+
 
+CODES_SCHEMA = T.StructType([T.StructField("email", T.StringType()), T.StructField("ultimo", T.LongType())])
 
-CODES_SCHEMA = T.StructType([T.StructField("email", T.StringType()), T.StructField("_last_unused", T.TimestampType())])
+
+def _newest_unused(window: dt.timedelta):
+    """Per account and micro-batch: emit the time of its newest unused code, unless that is known already.
+
+    State holds what was last emitted and when the account may be forgotten: once its newest code
+    is older than ``window`` in event time. Codes come without a watermark time (``clock``), as
+    Spark would drop late ones.
+    """
+    keep = int(window.total_seconds() * 1000)
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        times = pd.concat([f.loc[f["clock"].isna(), "unused"] for f in frames])
+        if times.empty:
+            return
+        known = state.get[0] if state.exists else None
+        latest = int(times.max()) if times.notna().any() else None
+        if not state.exists or (latest is not None and (known is None or latest > known)):
+            yield pd.DataFrame({"email": [key[0]], "ultimo": pd.array([latest], dtype="Int64")})
+            known = latest
+        state.update((known,))
+        state.setTimeoutTimestamp(max((known or 0) // 1000 + keep, state.getCurrentWatermarkMs() + 1))
+
+    return update
 
 
 def stream_reset_eligibility(spark: SparkSession, codes: DataFrame, root: str, now: dt.datetime,
                              window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Track a stream of reset codes (email, usato, created_at); return accounts eligible at ``now``.
 
-    Of each account, only the time of its newest unused code matters. Every micro-batch
-    publishes that for the accounts in it, and the newest over all batches decides. So codes
-    may arrive in any order and however late, the stream keeps no state, and accounts whose
-    codes are all used or have no time are eligible.
+    Of each account, only the time of its newest unused code matters. The stream remembers it
+    for accounts with codes from the last ``window`` of event time and publishes it when it
+    changes; the published table keeps the latest time of each account for good. So codes
+    may arrive in any order and however late, and accounts whose codes are all used or have no
+    time are eligible.
     """
-    publish = version_sink(f"{root}/codes")
-    unused = F.when(F.col("usato") == F.lit(False), F.col("created_at"))
-
-    def newest_by_account(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.groupBy("email").agg(F.max(unused).alias("_last_unused")), batch_id)
-
-    run_available(codes.filter(F.col("email").isNotNull()).writeStream.foreachBatch(newest_by_account),
-                  f"{root}/checkpoint", "reset_eligibility")
-    newest = published(spark, f"{root}/codes", CODES_SCHEMA).groupBy("email").agg(F.max("_last_unused").alias("_last"))
-    return newest.filter(F.col("_last").isNull() | (F.col("_last") < instant(now - window))).select("email")
+    use_rocksdb_state(spark)
+    table = VersionedTable(spark, f"{root}/codes", {"codici": Part(CODES_SCHEMA, combined("email", by=F.max))})
+    unused = F.when(F.col("usato") == F.lit(False), F.unix_micros("created_at"))
+    # Each code comes twice: once to be judged, and once to move the stream's clock.
+    rows = codes.filter(F.col("email").isNotNull()).select("email", unused.alias("unused"), F.explode(
+        F.array(F.lit(None).cast("timestamp"), F.col("created_at"))).alias("clock"))
+    latest = rows.withWatermark("clock", "0 seconds").groupBy("email").applyInPandasWithState(
+        _newest_unused(window), CODES_SCHEMA, "ultimo long", "update", GroupStateTimeout.EventTimeTimeout)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(version_sink(table, "codici")), f"{root}/checkpoint", "reset_eligibility")
+    last = F.timestamp_micros("ultimo")
+    return table.read("codici").filter(last.isNull() | (last < instant(now - window))).select("email")
 
 
 def stream_listing_extraction(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
