@@ -6,20 +6,17 @@ page's last row across the boundary are skipped by a strict cursor, as in the
 source; an optional tie-break column orders rows within an instant.
 
 ``paginate_all`` walks a whole table page by page without walking it on one
-machine: distinct instants are range-partitioned in page order, each partition
-summarises how it advances the page state (only ``n`` possible states), the
-small summaries are chained on the driver, and a second pass numbers the rows.
+machine: what a stretch of rows does to the page state is a small list, and the
+lists of neighbouring stretches combine into that of both.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from registro.functions import instant
 
@@ -67,93 +64,74 @@ def order_by(df: DataFrame, col: str, direction: str = "asc") -> DataFrame:
 
 # --- whole-table pagination -------------------------------------------------
 
-def _advance(fill: int, count: int, n: int) -> tuple[int, int, int]:
-    """Rows taken from one instant holding ``count`` rows, the new fill, and pages closed."""
-    take = min(count, n - fill)
-    if take == n - fill:
-        return take, 0, 1
-    return take, fill + take, 0
-
-
-def _summaries(n: int):
-    """Per partition: for each page fill at its start, the fill at its end and pages closed."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fills, closed, pid = list(range(n)), [0] * n, None
-        for b in batches:
-            if not len(b):
-                continue
-            pid = int(b["_pid"].iloc[0])
-            for c in b["_count"].tolist():
-                for s in range(n):
-                    _, fills[s], done = _advance(fills[s], int(c), n)
-                    closed[s] += done
-        if pid is not None:
-            yield pd.DataFrame({"_pid": [pid] * n, "start": list(range(n)), "end": fills, "closed": closed})
-    return run
-
-
-def _numbering(n: int, starts: dict[int, tuple[int, int]]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fill = page_no = None
-        for b in batches:
-            if not len(b):
-                continue
-            if fill is None:
-                fill, closed_before = starts[int(b["_pid"].iloc[0])]
-                page_no = closed_before + 1
-            pages, positions, instants = [], [], []
-            for ts, c in zip(b["_t"].tolist(), b["_count"].tolist()):
-                take, new_fill, done = _advance(fill, int(c), n)
-                for k in range(take):
-                    pages.append(page_no)
-                    positions.append(fill + k + 1)
-                    instants.append(ts)
-                fill = new_fill
-                page_no += done
-            if pages:
-                yield pd.DataFrame({"pagina": pages, "posizione": positions, "_micros": instants})
-    return run
-
-
-# Instants cross into pandas as epoch microseconds: exact, and free of the
-# session zone's daylight-saving ambiguities.
-PAGES_SCHEMA = T.StructType([
-    T.StructField("pagina", T.LongType()),
-    T.StructField("posizione", T.IntegerType()),
-    T.StructField("_micros", T.LongType()),
-])
-
-
-def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = True,
-                 col: str = "created_at", partitions: int | None = None) -> DataFrame:
+# What a stretch of rows does to a walk over pages depends only on how full the page is when
+# the walk gets there. So a stretch is a list: for each number of rows on the page before it
+# (0 to n - 1), how many are there after it, and how many pages it completed.
+
+SEGMENT = 512  # stretches joined into one; a power of two, so that no segment spans two partitions
+
+
+def _effect(count: Column, n: int) -> Column:
+    """The effect of one instant with ``count`` rows: what exceeds its page is skipped, as by a strict cursor."""
+    full = [F.lit(fill) + count >= n for fill in range(n)]
+    return F.array(*[F.struct(F.when(f, 0).otherwise(F.lit(fill) + count).cast("int").alias("fill"), f.cast("long").alias("pages"))
+                     for fill, f in enumerate(full)])
+
+
+def _after(before: Column, effect: Column) -> Column:
+    """The page state after a stretch, from the state before it."""
+    change = F.get(effect, before["fill"])
+    return F.struct(change["fill"].alias("fill"), (before["pages"] + change["pages"]).alias("pages"))
+
+
+def _joined(effects: Column, n: int) -> Column:
+    """The effect of neighbouring stretches as one: an associative operation, so they may be joined in any grouping."""
+    nothing = F.array(*[F.struct(F.lit(i).alias("fill"), F.lit(0).cast("long").alias("pages")) for i in range(n)])
+    return F.aggregate(effects, nothing, lambda sofar, e: F.transform(sofar, lambda state: _after(state, e["effect"])))
+
+
+def _states(effects: Column, start: Column) -> Column:
+    """The page state before each of some neighbouring stretches, and after the last."""
+    return F.aggregate(effects, F.array(start), lambda sofar, e: F.concat(sofar, F.array(_after(F.element_at(sofar, -1), e["effect"]))))
+
+
+def _segments(rows: DataFrame, order: Column, n: int, segment: int, partitions: int | None) -> DataFrame:
+    """``rows`` (key, effect) in order, joined into segments: key, effect and the parts."""
+    dealt = rows.repartitionByRange(partitions, order) if partitions else rows.repartitionByRange(order)
+    placed = dealt.sortWithinPartitions(order).withColumn("_at", F.monotonically_increasing_id())
+    parts = F.array_sort(F.collect_list(F.struct("_at", "key", "effect"))).alias("parts")
+    grouped = placed.groupBy(F.shiftright("_at", segment.bit_length() - 1).alias("key")).agg(parts)
+    return grouped.select("key", _joined(F.col("parts"), n).alias("effect"), "parts").checkpoint()
+
+
+def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = True, col: str = "created_at",
+                 partitions: int | None = None, segment: int = SEGMENT) -> DataFrame:
     """Every row reachable by strict-cursor pagination, with its page and position.
 
     Rows tying with a page's last row but not placed on it are skipped, as a
     strict cursor skips them; which of the tied rows is placed is immaterial,
     so rows are represented by their instant.
+
+    Instants are sorted over the cluster and joined into segments, those into longer ones, until
+    one is left. On the way back down each segment learns the page state at its start. Each step
+    is a Spark job over ``segment`` times fewer rows than the one below.
     """
-    spark = df.sparkSession
-    order = F.col("_t").desc() if descending else F.col("_t").asc()
-    instants = df.filter(F.col(col).isNotNull()).groupBy(F.unix_micros(F.col(col)).alias("_t")).agg(
-        F.count(F.lit(1)).alias("_count"))
-    # Range partitions: enough for every core, few enough that the per-partition
-    # summaries (n small rows each) stay small on the driver.
-    parts = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              4 * spark.sparkContext.defaultParallelism)
-    # Checkpointed so both passes see the same range partitioning.
-    ordered = (
-        instants.repartitionByRange(parts, order).sortWithinPartitions(order)
-        .withColumn("_pid", F.spark_partition_id()).checkpoint()
-    )
-    summary_schema = "_pid int, start int, `end` int, closed long"
-    table = ordered.mapInPandas(_summaries(n), summary_schema).collect()
-    by_pid: dict[int, dict[int, tuple[int, int]]] = {}
-    for r in table:
-        by_pid.setdefault(r["_pid"], {})[r["start"]] = (r["end"], r["closed"])
-    starts, fill, closed = {}, 0, 0
-    for pid in sorted(by_pid):
-        starts[pid] = (fill, closed)
-        end, done = by_pid[pid][fill]
-        fill, closed = end, closed + done
-    numbered = ordered.mapInPandas(_numbering(n, starts), PAGES_SCHEMA)
-    return numbered.select("pagina", "posizione", F.timestamp_micros("_micros").alias("created_at"))
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.unix_micros(F.col(col)).alias("key")).agg(F.count(F.lit(1)).alias("_count"))
+    # More rows than a page holds have the same effect as a full page.
+    instants = counts.select("key", _effect(F.least("_count", F.lit(n)).cast("int"), n).alias("effect"))
+    levels = [_segments(instants, F.col("key").desc() if descending else F.col("key").asc(), n, segment, partitions)]
+    while (size := levels[-1].count()) > 1:
+        # Fewer partitions at each level, so that segments fill up.
+        levels.append(_segments(levels[-1].select("key", "effect"), F.col("key").asc(), n, segment, -(-size // segment**2)))
+
+    begin = F.struct(F.lit(0).alias("fill"), F.lit(0).cast("long").alias("pages"))
+    starts = levels[-1].select("key", begin.alias("start"))
+    for level in reversed(levels):
+        states = level.join(starts, "key").select("parts", _states(F.col("parts"), F.col("start")).alias("states"))
+        part = F.explode(F.arrays_zip(F.col("parts.key").alias("key"), F.col("parts.effect").alias("effect"), F.slice("states", 1, F.size("parts")).alias("start")))
+        starts = states.select(part.alias("part")).select("part.*")
+    # An instant fills its page up to the state after it, or to the end.
+    left = F.get("effect", F.col("start.fill"))
+    last = F.when(left["pages"] > 0, n).otherwise(left["fill"])
+    return starts.select((F.col("start.pages") + 1).alias("pagina"), F.explode(F.sequence(F.col("start.fill") + 1, last)).alias("posizione"),
+                         F.timestamp_micros("key").alias("created_at"))

@@ -216,8 +216,9 @@ def test_paginate_all_matches_cursor_walk(spark):
     instants = [base + dt.timedelta(hours=h) for h, c in enumerate(counts) for _ in range(c)] + [None, None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "id long, created_at timestamp")
     for parts in (1, 3, 7):
-        got = sorted(tuple(r) for r in paging.paginate_all(df, 5, partitions=parts).collect())
+        got = sorted(tuple(r) for r in paging.paginate_all(df, 5, partitions=parts, segment=2).collect())
         assert got == brute_force_pages(instants, 5)
+    assert paging.paginate_all(df.limit(0)).count() == 0
 
 
 def test_strict_cursor_skips_ties(spark):
