@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registro.functions import instant
+from registro.session import work_path
+from registro.sources.sinks import write_and_read
 
 DEFAULT_PAGE_SIZE = 5
 
@@ -64,44 +66,30 @@ def order_by(df: DataFrame, col: str, direction: str = "asc") -> DataFrame:
 
 # --- whole-table pagination -------------------------------------------------
 
-# What a stretch of rows does to a walk over pages depends only on how full the page is when
-# the walk gets there. So a stretch is a list: for each number of rows on the page before it
-# (0 to n - 1), how many are there after it, and how many pages it completed.
+# A walk over pages has placed so many rows that it stands at place ``p``: p // n full pages, and
+# p % n rows on the next. What a stretch of instants does to it depends on p % n only. So the
+# effect of a stretch is a list of n numbers: the place reached from each place below n.
 
 SEGMENT = 512  # stretches joined into one; a power of two, so that no segment spans two partitions
 
 
-def _effect(count: Column, n: int) -> Column:
-    """The effect of one instant with ``count`` rows: what exceeds its page is skipped, as by a strict cursor."""
-    full = [F.lit(fill) + count >= n for fill in range(n)]
-    return F.array(*[F.struct(F.when(f, 0).otherwise(F.lit(fill) + count).cast("int").alias("fill"), f.cast("long").alias("pages"))
-                     for fill, f in enumerate(full)])
+def _after(place: Column, effect: Column, n: int) -> Column:
+    """The place reached from ``place`` by a stretch with this ``effect``."""
+    filled = place % n
+    return place - filled + F.get(effect, filled.cast("int"))
 
 
-def _after(before: Column, effect: Column) -> Column:
-    """The page state after a stretch, from the state before it."""
-    change = F.get(effect, before["fill"])
-    return F.struct(change["fill"].alias("fill"), (before["pages"] + change["pages"]).alias("pages"))
+def _segments(rows: DataFrame, order: Column, n: int, segment: int, partitions: int) -> DataFrame:
+    """``rows`` (key, effect) in order, joined into segments: key, effect and the parts.
 
-
-def _joined(effects: Column, n: int) -> Column:
-    """The effect of neighbouring stretches as one: an associative operation, so they may be joined in any grouping."""
-    nothing = F.array(*[F.struct(F.lit(i).alias("fill"), F.lit(0).cast("long").alias("pages")) for i in range(n)])
-    return F.aggregate(effects, nothing, lambda sofar, e: F.transform(sofar, lambda state: _after(state, e["effect"])))
-
-
-def _states(effects: Column, start: Column) -> Column:
-    """The page state before each of some neighbouring stretches, and after the last."""
-    return F.aggregate(effects, F.array(start), lambda sofar, e: F.concat(sofar, F.array(_after(F.element_at(sofar, -1), e["effect"]))))
-
-
-def _segments(rows: DataFrame, order: Column, n: int, segment: int, partitions: int | None) -> DataFrame:
-    """``rows`` (key, effect) in order, joined into segments: key, effect and the parts."""
-    dealt = rows.repartitionByRange(partitions, order) if partitions else rows.repartitionByRange(order)
-    placed = dealt.sortWithinPartitions(order).withColumn("_at", F.monotonically_increasing_id())
-    parts = F.array_sort(F.collect_list(F.struct("_at", "key", "effect"))).alias("parts")
+    Joining is associative, so stretches may be grouped in any way.
+    """
+    placed = rows.repartitionByRange(partitions, order).sortWithinPartitions(order).withColumn("_at", F.monotonically_increasing_id())
+    parts = F.sort_array(F.collect_list(F.struct("_at", "key", "effect"))).alias("parts")
     grouped = placed.groupBy(F.shiftright("_at", segment.bit_length() - 1).alias("key")).agg(parts)
-    return grouped.select("key", _joined(F.col("parts"), n).alias("effect"), "parts").checkpoint()
+    joined = F.aggregate("parts.effect", F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")),
+                         lambda sofar, effect: F.transform(sofar, lambda place: _after(place, effect, n)))
+    return write_and_read(rows.sparkSession, grouped.select("key", joined.alias("effect"), "parts"), work_path(rows.sparkSession, "page-segments"))
 
 
 def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = True, col: str = "created_at",
@@ -113,25 +101,24 @@ def paginate_all(df: DataFrame, n: int = DEFAULT_PAGE_SIZE, descending: bool = T
     so rows are represented by their instant.
 
     Instants are sorted over the cluster and joined into segments, those into longer ones, until
-    one is left. On the way back down each segment learns the page state at its start. Each step
+    one is left. On the way back down each segment learns the place at its start. Each step
     is a Spark job over ``segment`` times fewer rows than the one below.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.unix_micros(F.col(col)).alias("key")).agg(F.count(F.lit(1)).alias("_count"))
-    # More rows than a page holds have the same effect as a full page.
-    instants = counts.select("key", _effect(F.least("_count", F.lit(n)).cast("int"), n).alias("effect"))
-    levels = [_segments(instants, F.col("key").desc() if descending else F.col("key").asc(), n, segment, partitions)]
+    # An instant fills its page at most to the end.
+    effect = F.array(*[F.least(F.col("_count") + filled, F.lit(n).cast("long")) for filled in range(n)])
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = [_segments(counts.select("key", effect.alias("effect")), F.col("key").desc() if descending else F.col("key").asc(), n, segment, partitions)]
     while (size := levels[-1].count()) > 1:
         # Fewer partitions at each level, so that segments fill up.
         levels.append(_segments(levels[-1].select("key", "effect"), F.col("key").asc(), n, segment, -(-size // segment**2)))
 
-    begin = F.struct(F.lit(0).alias("fill"), F.lit(0).cast("long").alias("pages"))
-    starts = levels[-1].select("key", begin.alias("start"))
+    starts = levels[-1].select("key", F.lit(0).cast("long").alias("start"))
     for level in reversed(levels):
-        states = level.join(starts, "key").select("parts", _states(F.col("parts"), F.col("start")).alias("states"))
-        part = F.explode(F.arrays_zip(F.col("parts.key").alias("key"), F.col("parts.effect").alias("effect"), F.slice("states", 1, F.size("parts")).alias("start")))
-        starts = states.select(part.alias("part")).select("part.*")
-    # An instant fills its page up to the state after it, or to the end.
-    left = F.get("effect", F.col("start.fill"))
-    last = F.when(left["pages"] > 0, n).otherwise(left["fill"])
-    return starts.select((F.col("start.pages") + 1).alias("pagina"), F.explode(F.sequence(F.col("start.fill") + 1, last)).alias("posizione"),
-                         F.timestamp_micros("key").alias("created_at"))
+        places = F.aggregate("parts.effect", F.array("start"), lambda sofar, effect: F.concat(sofar, F.array(_after(F.element_at(sofar, -1), effect, n))))
+        known = level.join(starts, "key").select("parts", places.alias("places"))
+        starts = known.select(F.inline(F.arrays_zip(F.col("parts.key").alias("key"), F.slice("places", 1, F.size("parts")).alias("start"),
+                                                    F.slice("places", 2, F.size("parts")).alias("end"))))
+    rows = starts.filter("start < end").select("key", F.explode(F.sequence("start", F.col("end") - 1)).alias("place"))
+    return rows.select(F.expr(f"place div {n} + 1").alias("pagina"), (F.col("place") % n + 1).cast("int").alias("posizione"),
+                       F.timestamp_micros("key").alias("created_at"))

@@ -1,20 +1,22 @@
 """The appointment funnel: bookings and outcomes per month and work week.
 
 Bookings count by booking date, outcomes by the appointment's date. Instead of
-one range join per counter, appointments are reduced once to one row per day
-with all seven counters (a union of the two date projections and one
-aggregate), the calendar is derived from that same daily table's bounds, and
+one range join per counter, appointments are scanned once and reduced to one
+row per day with all seven counters. That small table is written, which also
+yields the date bounds that the calendar needs, and
 days are matched to periods by an equi join on the day (periods exploded into
 their days). Every join input is bounded by the date span, not the row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from registro.functions import utc_date
+from registro.functions import greatest_strict, least_strict, utc_date
 from registro.operators.calendar import date_bounds, label_periods, period_days, periods
+from registro.session import work_path
+from registro.sources.sinks import write_and_read
 from registro.sources.tables import read_table
 
 # Appointment outcomes, compared exactly.
@@ -39,19 +41,14 @@ def _outcome_flags() -> list[Column]:
 
 
 def _dated_rows(appointments: DataFrame, *keys: Column) -> DataFrame:
-    """Two rows per appointment: one on its booking day (presi), one on its
+    """Two rows per appointment, from one scan: one on its booking day (presi), one on its
     appointment day (outcome flags). Each carries ``giorno`` and the keys."""
-    zero = F.lit(0).cast("long")
-    booked = appointments.filter(F.col("data_presa_appt").isNotNull()).select(
-        *keys, F.col("data_presa_appt").alias("giorno"), F.lit(1).cast("long").alias("presi"),
-        *[zero.alias(n) for n in COUNTERS[1:]], F.lit(1).cast("long").alias("_b"), zero.alias("_a"),
-    )
-    held = appointments.filter(F.col("data_appt").isNotNull()).select(
-        *keys, utc_date("data_appt").alias("giorno"), zero.alias("presi"),
-        *[c.alias(n) for c, n in zip(_outcome_flags(), COUNTERS[1:])],
-        zero.alias("_b"), F.lit(1).cast("long").alias("_a"),
-    )
-    return booked.unionByName(held)
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    booked = F.struct(F.col("data_presa_appt").alias("giorno"), one.alias("presi"), *[zero.alias(n) for n in COUNTERS[1:]],
+                      one.alias("_b"), zero.alias("_a"))
+    held = F.struct(utc_date("data_appt").alias("giorno"), zero.alias("presi"), *[c.alias(n) for c, n in zip(_outcome_flags(), COUNTERS[1:])],
+                    zero.alias("_b"), one.alias("_a"))
+    return appointments.select(*keys, F.inline(F.array(booked, held))).filter(F.col("giorno").isNotNull())
 
 
 def daily_counters(appointments: DataFrame) -> DataFrame:
@@ -95,8 +92,22 @@ FUNNEL = ["anno_inizio", "anno_fine", "mese_inizio", "mese_fine", "data_inizio",
           "settimana_lavorativa_e_tra_mesi", "etichetta_settimana_lavorativa", "etichetta"]
 
 
-def funnel_from_daily(daily: DataFrame) -> DataFrame:
-    cal = label_periods(periods(funnel_bounds(daily)))
+def stored_daily(appointments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily counters, written once, and their date bounds, which are observed during that write."""
+    spark, seen = appointments.sparkSession, Observation("appointment days")
+    booked, held = F.when(F.col("_b") > 0, F.col("giorno")), F.when(F.col("_a") > 0, F.col("giorno"))
+    watched = daily_counters(appointments).observe(
+        seen, F.min(booked).alias("first_booked"), F.min(held).alias("first_held"), F.max(booked).alias("last_booked"), F.max(held).alias("last_held"))
+    daily = write_and_read(spark, watched, work_path(spark, "appointment-days"))
+    day = {name: F.lit(value).cast("date") for name, value in seen.get.items()}
+    bounds = spark.range(1).select(least_strict(day["first_booked"], day["first_held"]).alias("lo"),
+                                   greatest_strict(day["last_booked"], day["last_held"]).alias("hi"))
+    return daily, bounds
+
+
+def funnel_from_daily(daily: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """The funnel from daily counters; ``bounds`` (lo, hi) are worked out from them unless given."""
+    cal = label_periods(periods(funnel_bounds(daily) if bounds is None else bounds))
     counted = count_periods(cal, daily)
     return counted.select(
         F.year("data_inizio").alias("anno_inizio"), F.year("data_fine").alias("anno_fine"),
@@ -109,7 +120,7 @@ def funnel_from_daily(daily: DataFrame) -> DataFrame:
 
 def appointment_funnel(appointments: DataFrame) -> DataFrame:
     """Seven funnel counters for every padded month and work week, by start then end."""
-    return funnel_from_daily(daily_counters(appointments)).orderBy("data_inizio", "data_fine")
+    return funnel_from_daily(*stored_daily(appointments)).orderBy("data_inizio", "data_fine")
 
 
 def appointment_funnel_by_rep(appointments: DataFrame) -> DataFrame:
