@@ -13,20 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registro.operators.filters import eq
+from registro.operators.filters import eq, project
 
 
 def lookup(df: DataFrame, by: str, value, fields: Sequence[str] | None = None,
            exclude: Sequence[str] = (), limit: int | None = None, only_one: bool = False) -> DataFrame:
-    """Rows whose ``by`` column equals ``value`` (None matches nothing), projected to ``fields``.
+    """Rows whose ``by`` column equals ``value`` (None matches nothing), projected to ``fields`` without ``exclude``.
 
     ``only_one`` keeps at most one row and overrides ``limit``.
     """
-    rows = df.filter(eq(by, value))
-    if fields is not None:
-        rows = rows.select(*[f for f in fields if f not in set(exclude)])
-    elif exclude:
-        rows = rows.drop(*exclude)
+    rows = project(df.filter(eq(by, value)), fields, exclude)
     if only_one:
         return rows.limit(1)
     return rows.limit(limit) if limit is not None else rows

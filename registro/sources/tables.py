@@ -7,15 +7,24 @@ column for column; a mismatch fails the job instead of being coerced.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from registro.sources.schemas import FILLED, RAW_TABLES, SCHEMAS
 
 
+MOST_NAMED = 20  # files of a table that an error lists
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared column names and types."""
 
@@ -61,10 +70,6 @@ def read_table(spark: SparkSession, base: str, name: str, check: bool = True) ->
     return spark.read.schema(declared).parquet(path)
 
 
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]
-
-
 def tag_union(tables: dict[str, DataFrame], tag: str = "societa") -> DataFrame:
     """Same-shaped tables, one per company, as one table with the company in column ``tag``."""
     parts = [df.withColumn(tag, F.lit(name)) for name, df in tables.items()]
@@ -95,18 +100,64 @@ def null_in_filled(df: DataFrame, name: str) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+FOOTER_CHECK = "tabella string, file string, letto boolean, trovate array<string>"
+
+
+def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The columns of each file as ``name type``, from its footer alone; unread where only Spark can open the file."""
+    for batch in batches:
+        found = []
+        for path in batch["file"]:
+            try:
+                files, name = pafs.FileSystem.from_uri(path)
+            except pa.ArrowInvalid:
+                found.append(None)
+                continue
+            with files.open_input_file(name) as file:
+                footer = pq.ParquetFile(file)
+                # Older writers store instants as INT96, which comes back as nanoseconds without a zone.
+                fields = [f.with_type(pa.timestamp("us", "UTC")) if f.type == pa.timestamp("ns") else f for f in footer.schema_arrow]
+                found.append([f"{f.name} {f.dataType.simpleString()}" for f in from_arrow_schema(pa.schema(fields))])
+        yield batch.assign(letto=[x is not None for x in found], trovate=found)
+
+
+def check_files(spark: SparkSession, base: str, names: Sequence[str]) -> None:
+    """Raise SchemaMismatch, naming the files, unless every file of every table has the declared columns and types.
+
+    The footers are read in one Spark job, each file by itself: a column that is absent from
+    some files only would otherwise be read as NULL there.
+    """
+    files = [(name, file) for name in names for file in spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)).inputFiles()]
+    listed = spark.createDataFrame(files, "tabella string, file string")
+    tasks = min(len(files), spark.sparkContext.defaultParallelism * 4) or 1
+    footers = listed.repartition(tasks).mapInPandas(_read_footers, FOOTER_CHECK)
+    declared = {name: [f"{f.name} {_comparable(f.dataType)}" for f in SCHEMAS[name]] for name in names}
+    wanted = F.create_map(*[x for name, columns in declared.items() for x in (F.lit(name), F.array(*map(F.lit, columns)))])
+    wrong = footers.filter(~F.col("letto") | (F.col("trovate") != wanted[F.col("tabella")]))
+    wrong = wrong.groupBy("tabella", "letto").agg(F.slice(F.collect_list(F.struct("file", "trovate")), 1, MOST_NAMED).alias("files")).collect()
+    for name in [row.tabella for row in wrong if not row.letto]:
+        # Merging fails where two files disagree on a type, but not where one lacks a column.
+        check_schema(spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema, SCHEMAS[name], name)
+    problems = []
+    for table in [row for row in wrong if row.letto]:
+        columns = set(declared[table.tabella])
+        for file in table.files:
+            found = set(file.trovate)
+            problems.append(f"{file.file}: expected but absent {sorted(columns - found)}, present but undeclared {sorted(found - columns)}")
+    if problems:
+        raise SchemaMismatch("files that do not match the declared schema of their table:\n" + "\n".join(problems))
+
+
 def load_raw_tables(spark: SparkSession, base: str, register: bool = True) -> DataFrame:
     """Read every raw table with its declared schema and register it under its name.
 
     Returns one row per table: rows as read (repeats included), declared column
-    count and rows breaking the table's never-NULL promise. Any schema mismatch
-    raises before a single data page is read.
+    count and rows breaking the table's never-NULL promise. A file that does not
+    match fails the load before a single data page is read.
     """
+    check_files(spark, base, RAW_TABLES)
     parts = []
     for name in RAW_TABLES:
-        # Merging reads the footer of every file in a Spark job, and fails where two files disagree on a type.
-        merged = spark.read.option("mergeSchema", "true").parquet(table_path(base, name))
-        check_schema(merged.schema, SCHEMAS[name], name)
         df = read_table(spark, base, name, check=False)
         if register:
             df.createOrReplaceTempView(name)

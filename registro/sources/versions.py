@@ -40,11 +40,15 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class Part:
-    """One table of a version. ``merge`` turns the rows of several versions into those of one."""
+    """One table of a version. ``merge`` turns the rows of several versions into those of one.
+
+    With ``sort_by``, files hold ranges of those columns in order, so that a filter on them skips most.
+    """
 
     schema: T.StructType
     merge: Callable[[DataFrame], DataFrame]
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def stored(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(VERSION, T.LongType())])
@@ -115,7 +119,10 @@ class VersionedTable:
     def _write(self, first: int, last: int, tables: Mapping[str, DataFrame]) -> Run:
         run = Run(first, last, f"{self.root.rstrip('/')}/{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}")
         for name, rows in tables.items():
-            write_table(rows, f"{run.path}/{name}", self.parts[name].partition_by)
+            part = self.parts[name]
+            if part.sort_by:
+                rows = rows.repartitionByRange(*part.sort_by).sortWithinPartitions(*part.sort_by)
+            write_table(rows, f"{run.path}/{name}", part.partition_by)
         files, path = self._file_system(f"{run.path}/{MARKER}")
         files.create(path).close()
         return run

@@ -3,9 +3,11 @@ import glob
 import io
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from table_folders import sf_dir
+from registro.functions.text import collapse_space
 from registro.plans import listings as L
 from registro.sources.csv import csv_lines, export_csv
 
@@ -96,7 +98,7 @@ def _brute_force_records(html: str):
     import html as htmllib
     import re
 
-    white = "\t\n\x0b\f\r \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+    white = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
     out = []
     for block in re.findall(r'<ul class="[^"]*\bitems_listing\b[^"]*">(.*?)</ul>', html or "", re.S):
         for item in re.split(r"<li\b[^>]*>", block)[1:]:
@@ -113,6 +115,12 @@ def _brute_force_records(html: str):
     return out
 
 
+def test_white_space_is_unicodes(spark):
+    rows = [("\x85 a\u3000\x0bb\u2007",), ("\ufeffa\ufeff",), ("\x1fa",), (None,)]
+    df = spark.createDataFrame(rows, "t string")
+    assert [r[0] for r in df.select(collapse_space(F.col("t"))).collect()] == ["a b", "\ufeffa\ufeff", "\x1fa", None]
+
+
 def test_extraction_matches_brute_force_on_stored_pages(spark):
     pages = spark.read.parquet(sf_dir() + "/listing_pages.parquet")
     want = sorted(r for p in pages.collect() for r in _brute_force_records(p["html"]))

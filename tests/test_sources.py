@@ -33,3 +33,17 @@ def test_mismatching_file_fails(spark, scratch):
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "paghe")
     assert read_table(spark, scratch, "employee").count() > 0
+
+
+def test_one_file_without_a_column_is_named(spark, scratch):
+    base = sf_dir("sf0.001")
+    for name in RAW_TABLES:
+        spark.read.parquet(os.path.join(base, f"{name}.parquet")).coalesce(1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert load_raw_tables(spark, scratch, register=False).count() == len(RAW_TABLES)
+    lacking = spark.read.parquet(os.path.join(base, "contracts.parquet")).drop("created_at").coalesce(1)
+    before = set(os.listdir(os.path.join(scratch, "contracts.parquet")))
+    lacking.write.mode("append").parquet(os.path.join(scratch, "contracts.parquet"))
+    added = next(f for f in set(os.listdir(os.path.join(scratch, "contracts.parquet"))) - before if f.endswith(".parquet") and not f.startswith("."))
+    with pytest.raises(SchemaMismatch, match=f"{added}: expected but absent .'created_at timestamp'.") as error:
+        load_raw_tables(spark, scratch, register=False)
+    assert str(error.value).count(".parquet:") == 1
