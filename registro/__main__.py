@@ -6,8 +6,9 @@
     python -m registro monthly_revenue_all_months --data /data/backoffice --set first=2024-01 --set last=2025-06
 
 Reports run over the tables below ``--data``. ``--set`` gives a report's parameters, which
-``list`` names; dates are written 2024-06-15, months 2024-06, and lists with commas. The day,
-year and month of a report are today's unless they are set.
+``list`` names; dates are written 2024-06-15, months 2024-06, instants 2024-06-15T12:00, and lists
+with commas. The day, year and month of a report are today's unless they are set, spans of months
+end with this month, and "recent" counts back from now (UTC). Filters that are not set let everything pass.
 With ``--out`` the result is written there as Parquet (a new folder); without
 it, the first ``--show`` rows are printed. ``--checkpoint-dir`` names the
 shared folder for intermediate output when the session has none.
@@ -20,6 +21,7 @@ import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable
+from decimal import Decimal, InvalidOperation
 
 from registro.plans import (
     activity, appointments, balances, collection, commissions, confirmations, ingest, listings, lookups,
@@ -64,7 +66,13 @@ REPORTS = {
     "duplicate_confirmations": quality.run_duplicate_confirmations,
     "invoice_key_conflicts": quality.run_invoice_key_conflicts,
     "orphan_references": quality.run_orphan_references,
+    "lookup_rows": lookups.run_lookup_rows,
+    "search_clients": lookups.run_search_clients,
     "movements_in_year": lookups.run_movements_in_year,
+    "movements_in_range": lookups.run_movements_in_range,
+    "accounts_created_after": lookups.run_accounts_created_after,
+    "page_newest": lookups.run_page_newest,
+    "page_oldest": lookups.run_page_oldest,
     "recent_movements": lookups.run_recent_movements,
     "paginate_all": lookups.run_paginate_all,
     "ingest_movements": ingest.run_ingest_movements,
@@ -94,8 +102,11 @@ def _month(text: str) -> tuple[int, int]:
 READERS: dict[str, Callable] = {
     "int": int,
     "str": str,
+    "Decimal": Decimal,
     "dt.date": dt.date.fromisoformat,
+    "dt.datetime": dt.datetime.fromisoformat,
     "tuple[int, int]": _month,
+    "Sequence[str]": lambda text: text.split(","),
     "Sequence[int]": lambda text: tuple(int(n) for n in text.split(",")),
     "list[tuple[int, int]]": lambda text: [_month(m) for m in text.split(",")],
 }
@@ -106,18 +117,27 @@ def parameters(report: Callable) -> dict[str, str]:
     return {p.name: p.annotation.removesuffix(" | None") for p in list(inspect.signature(report).parameters.values())[2:]}
 
 
-def arguments(report: Callable, given: list[str], today: dt.date) -> dict:
-    """The report's arguments from ``name=value`` texts; its day, year and month are today's unless given."""
+def arguments(report: Callable, given: list[str], today: dt.date, now: dt.datetime | None = None) -> dict:
+    """The report's arguments from ``name=value`` texts. What is not given follows from the day, or filters nothing."""
     takes = parameters(report)
     found = {}
     for item in given:
         name, equals, text = item.partition("=")
         if not equals or name not in takes:
             raise ValueError(f"cannot set {item!r}; the report takes {', '.join(takes) or 'no parameters'}")
-        found[name] = READERS[takes[name]](text)
+        try:
+            found[name] = READERS[takes[name]](text)
+        except InvalidOperation:
+            raise ValueError(f"cannot read {item!r} as a number") from None
     day = found.get("as_of", today)
-    now = {"as_of": day, "fiscal_year": day.year, "year": day.year, "anno": day.year, "mese": day.month}
-    return {name: value for name, value in now.items() if name in takes} | found
+    usual = {
+        "as_of": day, "fiscal_year": day.year, "year": day.year, "anno": day.year, "mese": day.month, "last": (day.year, day.month),
+        "years": (day.year - 1, day.year), "now": now or dt.datetime.combine(today, dt.time()), "cursor": None, "created_after": None,
+        "rep": None, "q": None, "contains": None, "value": None, "above": Decimal("-1e16"), "below": Decimal("1e16"), "since": dt.date.min,
+    }
+    if takes.get("months") == "Sequence[int]":  # a span of months within each year
+        usual["months"] = (1, 12)
+    return {name: value for name, value in usual.items() if name in takes} | found
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -138,7 +158,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.report not in REPORTS or not args.data:
         parser.error(f"unknown report {args.report!r} or missing --data; see 'list'")
     try:
-        chosen = arguments(REPORTS[args.report], args.set, dt.datetime.now(dt.timezone.utc).date())
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        chosen = arguments(REPORTS[args.report], args.set, now.date(), now)
     except ValueError as error:
         parser.error(str(error))
 

@@ -80,16 +80,18 @@ def headcount_in_month(employee: DataFrame, anno: int, mese: int) -> DataFrame:
     )
 
 
-def active_headcount(employee: DataFrame) -> DataFrame:
-    """Active employees per client and month, 2019-01 to 2024-12.
+def active_headcount(employee: DataFrame, first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH) -> DataFrame:
+    """Active employees per client and month.
 
     Contracts with a missing bound or ending before they start never count.
     """
-    return headcount_by_month(employee, strict=True)
+    return headcount_by_month(employee, first, last, strict=True)
 
 
-def run_active_headcount(spark: SparkSession, base: str) -> DataFrame:
-    return active_headcount(read_table(spark, base, "employee"))
+def run_active_headcount(
+    spark: SparkSession, base: str, first: tuple[int, int] = FIRST_MONTH, last: tuple[int, int] = LAST_MONTH,
+) -> DataFrame:
+    return active_headcount(read_table(spark, base, "employee"), first, last)
 
 
 def client_turnover(

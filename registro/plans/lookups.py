@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,46 +53,49 @@ def search_movements(movements: DataFrame, now: dt.datetime, months: int, params
     return paging.order_by(rows, "importo", "desc")
 
 
-def run_lookup_rows(spark: SparkSession, base: str) -> DataFrame:
-    return lookup(read_table(spark, base, "contracts"), "commerciale", "Marzani Lia",
-                  ["id", "ragione_sociale_appaltante", "email_referente"])
+def run_lookup_rows(spark: SparkSession, base: str, table: str = "contracts", by: str = "commerciale", value: str | None = "Marzani Lia",
+                    fields: Sequence[str] = ("id", "ragione_sociale_appaltante", "email_referente")) -> DataFrame:
+    return lookup(read_table(spark, base, table), by, value, fields)
 
 
-def run_search_clients(spark: SparkSession, base: str) -> DataFrame:
-    return search_clients(read_table(spark, base, "contracts"), {"commerciale": "Pavone Irma", "q": "%servizi%"})
+def run_search_clients(spark: SparkSession, base: str, rep: str | None = "Pavone Irma", q: str | None = "%servizi%") -> DataFrame:
+    """A filter that is None is left out."""
+    params = {"commerciale": rep, "q": q}
+    return search_clients(read_table(spark, base, "contracts"), {k: v for k, v in params.items() if v is not None})
 
 
 def run_movements_in_year(spark: SparkSession, base: str, year: int = 2023) -> DataFrame:
     return movements_in_year(read_table(spark, base, "movimenti"), year)
 
 
-def run_movements_in_range(spark: SparkSession, base: str) -> DataFrame:
-    return movements_in_range(read_table(spark, base, "movimenti"), Decimal("1000.00"), Decimal("5000.00"),
-                              dt.date(2024, 1, 1))
+def run_movements_in_range(spark: SparkSession, base: str, above: Decimal = Decimal("1000.00"), below: Decimal = Decimal("5000.00"),
+                           since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    return movements_in_range(read_table(spark, base, "movimenti"), above, below, since)
 
 
-def run_accounts_created_after(spark: SparkSession, base: str) -> DataFrame:
-    return accounts_created_after(read_table(spark, base, "conti_correnti"), dt.datetime(2024, 1, 1))
+def run_accounts_created_after(spark: SparkSession, base: str, created_after: dt.datetime | None = dt.datetime(2024, 1, 1)) -> DataFrame:
+    return accounts_created_after(read_table(spark, base, "conti_correnti"), created_after)
 
 
-def run_recent_movements(spark: SparkSession, base: str) -> DataFrame:
-    return recent_movements(read_table(spark, base, "movimenti"), dt.datetime(2024, 12, 31, 12), dt.timedelta(hours=72))
+def run_recent_movements(spark: SparkSession, base: str, now: dt.datetime = dt.datetime(2024, 12, 31, 12), hours: int = 72,
+                         this: str | None = None) -> DataFrame:
+    """Movements of the last ``hours``, or since the start of ``this`` day, week, month or year."""
+    return recent_movements(read_table(spark, base, "movimenti"), now, None if this else dt.timedelta(hours=hours), this)
 
 
-def run_search_movements(spark: SparkSession, base: str, contains: str = "%affitto%", months: int = 3) -> DataFrame:
-    return search_movements(read_table(spark, base, "movimenti"), dt.datetime(2024, 12, 31, 12), months, {"contains": contains})
+def run_search_movements(spark: SparkSession, base: str, contains: str | None = "%affitto%", months: int = 3,
+                         now: dt.datetime = dt.datetime(2024, 12, 31, 12)) -> DataFrame:
+    return search_movements(read_table(spark, base, "movimenti"), now, months, {} if contains is None else {"contains": contains})
 
 
-def run_page_newest(spark: SparkSession, base: str) -> DataFrame:
-    rows = paging.page(read_table(spark, base, "movimenti"),
-                       {"direction": "desc", "cursor": dt.datetime(2024, 6, 1)}, 5, tie="id")
-    return rows.select(*PAGE_COLUMNS)
+def run_page_newest(spark: SparkSession, base: str, cursor: dt.datetime | None = dt.datetime(2024, 6, 1), rows: int = 5) -> DataFrame:
+    found = paging.page(read_table(spark, base, "movimenti"), {"direction": "desc", "cursor": cursor}, rows, tie="id")
+    return found.select(*PAGE_COLUMNS)
 
 
-def run_page_oldest(spark: SparkSession, base: str) -> DataFrame:
-    rows = paging.page(read_table(spark, base, "movimenti"),
-                       {"direction": "asc", "cursor": dt.datetime(2020, 3, 1)}, 5, tie="id")
-    return rows.select(*PAGE_COLUMNS)
+def run_page_oldest(spark: SparkSession, base: str, cursor: dt.datetime | None = dt.datetime(2020, 3, 1), rows: int = 5) -> DataFrame:
+    found = paging.page(read_table(spark, base, "movimenti"), {"direction": "asc", "cursor": cursor}, rows, tie="id")
+    return found.select(*PAGE_COLUMNS)
 
 
 def run_paginate_all(spark: SparkSession, base: str) -> DataFrame:

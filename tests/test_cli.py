@@ -31,8 +31,8 @@ def test_parameters_default_to_today():
     assert arguments(REPORTS["account_balances"], ["as_of=2023-12-31", "tenant=4"], today) == {
         "as_of": dt.date(2023, 12, 31), "fiscal_year": 2023, "tenant": 4}
     assert arguments(REPORTS["sales_commissions"], ["mese=1", "rep=Neri = Figli"], today) == {"anno": 2025, "mese": 1, "rep": "Neri = Figli"}
-    assert arguments(REPORTS["client_turnover"], ["first=2025-01"], today) == {"first": (2025, 1)}
-    assert arguments(REPORTS["collection_worklist"], ["years=2024,2025"], today) == {"years": (2024, 2025)}
+    assert arguments(REPORTS["client_turnover"], ["first=2025-01"], today) == {"first": (2025, 1), "last": (2025, 2)}
+    assert arguments(REPORTS["collection_worklist"], ["years=2024,2025"], today) == {"years": (2024, 2025), "months": (1, 12)}
     assert arguments(REPORTS["collection_stats"], [], today) == {}
 
 
@@ -51,3 +51,21 @@ def test_month_close_for_a_chosen_month(spark, scratch):
     assert main(["monthly_close", "--data", sf_dir("sf0.001"), "--set", "anno=2024", "--set", "mese=2", "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 7 and {(r.anno, r.mese) for r in rows} == {(2024, 2)}
+
+
+def test_recent_means_now_and_unset_filters_pass_everything():
+    now = dt.datetime(2027, 3, 4, 5, 6)
+    assert arguments(REPORTS["recent_movements"], ["hours=5"], now.date(), now) == {"now": now, "hours": 5}
+    assert arguments(REPORTS["active_headcount"], [], now.date(), now) == {"last": (2027, 3)}
+    assert arguments(REPORTS["search_clients"], ["q=%srl%"], now.date(), now) == {"rep": None, "q": "%srl%"}
+    assert arguments(REPORTS["page_newest"], ["cursor=2024-06-01T12:00"], now.date(), now) == {"cursor": dt.datetime(2024, 6, 1, 12)}
+
+
+def test_lookup_and_first_page(spark, scratch):
+    data = sf_dir("sf0.001")
+    assert main(["lookup_rows", "--data", data, "--set", "table=province", "--set", "by=sigla", "--set", "value=MI", "--set", "fields=regione", "--out", f"{scratch}/l"]) == 0
+    assert [r.regione for r in spark.read.parquet(f"{scratch}/l").collect()] == ["Lombardia"]
+    assert main(["page_newest", "--data", data, "--set", "rows=3", "--out", f"{scratch}/p"]) == 0
+    newest = spark.read.parquet(f"{data}/movimenti.parquet").selectExpr("max(created_at)").first()[0]
+    page = spark.read.parquet(f"{scratch}/p").collect()
+    assert len(page) == 3 and max(r.created_at for r in page) == newest
