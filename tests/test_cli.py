@@ -63,8 +63,9 @@ def test_recent_means_now_and_unset_filters_pass_everything():
 
 def test_lookup_and_first_page(spark, scratch):
     data = sf_dir("sf0.001")
-    assert main(["lookup_rows", "--data", data, "--set", "table=province", "--set", "by=sigla", "--set", "value=MI", "--set", "fields=regione", "--out", f"{scratch}/l"]) == 0
-    assert [r.regione for r in spark.read.parquet(f"{scratch}/l").collect()] == ["Lombardia"]
+    stored = spark.read.parquet(f"{data}/province.parquet").filter("sigla IS NOT NULL").first()
+    assert main(["lookup_rows", "--data", data, "--set", "table=province", "--set", "by=sigla", "--set", f"value={stored.sigla}", "--set", "fields=regione", "--out", f"{scratch}/l"]) == 0
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/l").collect()} == {(stored.regione,)}
     assert main(["page_newest", "--data", data, "--set", "rows=3", "--out", f"{scratch}/p"]) == 0
     newest = spark.read.parquet(f"{data}/movimenti.parquet").selectExpr("max(created_at)").first()[0]
     page = spark.read.parquet(f"{scratch}/p").collect()
