@@ -14,6 +14,7 @@ a lower bound of the same kind, and are then verified on the sets themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ from registro.llm.components import connected_components
 from registro.llm.tables import by_batch, keyed_texts, written
 
 BAND = 1.6  # largest over smallest set size of a band
+SHORT = 8  # 64-bit words of the shortest sketch of parity bits
+# Groups are merged further while there are more pairs than this for each row of a bucket, and each round
+# leaves less than this share of them.
+MOST_PAIRS, MERGING = 2, 0.98
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -53,13 +58,25 @@ def _bands(size: int, percent: int) -> Iterator[int]:
         yield band + 1
 
 
+@lru_cache(maxsize=None)
+def _spare_parts(band: int, differing: int, percent: int) -> int:
+    """How many parts a sketch has beyond ``differing`` + 1, so that its smallest sets leave fewer than that many empty."""
+    smallest, spare = BAND**band * percent / 100, 2
+    while True:
+        parts = differing + spare + 1
+        empty = parts * np.exp(-smallest / parts)
+        if spare >= empty + 3 * np.sqrt(empty) or spare > 2 * differing + 8:
+            return spare
+        spare += 1 + differing // 50
+
+
 def sketch_parts(members: np.ndarray, percent: int) -> np.ndarray:
     """The keys of a set's sketch parts, for each of its bands."""
     keys = []
     for band in _bands(len(members), percent):
         largest = int(np.ceil(BAND ** (band + 1) + 1e-6))
         differing = (100 - percent) * 2 * largest // (100 + percent)  # at most, between similar sets up to that size
-        spare = 2 + differing // 12
+        spare = _spare_parts(band, differing, percent)
         parts = differing + spare + 1
         place = ((members >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         order = np.argsort(place, kind="stable")
@@ -80,7 +97,7 @@ def parity_bits(members: np.ndarray) -> np.ndarray:
     similarity from those above it, and a power of two of words, so that a long sketch can
     be folded to the length of a shorter one.
     """
-    bits = max(512, 1 << (len(members) - 1).bit_length())
+    bits = max(64 * SHORT, 1 << (len(members) - 1).bit_length())
     odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -116,10 +133,14 @@ def _per_set(texts: DataFrame, width: int, columns: dict[str, str], make) -> Dat
 
 
 def _close(x: str, y: str, percent: int) -> Column:
-    """Whether the sizes and parity bits of two sets (column prefixes) allow the similarity."""
-    total = F.col(f"{x}size") + F.col(f"{y}size")
+    """Whether the sizes and parity bits of two sets (column prefixes) allow the similarity.
+
+    The short sketches are compared first, which costs little and rules out most pairs.
+    """
+    most = (100 - percent) * (F.col(f"{x}size") + F.col(f"{y}size"))
     sizes = 100 * F.least(f"{x}size", f"{y}size") >= percent * F.greatest(f"{x}size", f"{y}size")
-    return F.when(sizes, (100 + percent) * _bit_distance(x, y) <= (100 - percent) * total).otherwise(False)
+    short = reduce(Column.__add__, [F.bit_count(F.col(f"{x}short")[i].bitwiseXOR(F.col(f"{y}short")[i])) for i in range(SHORT)])
+    return F.when(sizes & ((100 + percent) * short <= most), (100 + percent) * _bit_distance(x, y) <= most).otherwise(False)
 
 
 def _bit_distance(x: str, y: str) -> Column:
@@ -133,6 +154,12 @@ def _bit_distance(x: str, y: str) -> Column:
     return F.aggregate(F.zip_with(folded(a), folded(b), lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
 
 
+def _cross_pairs(placed: DataFrame) -> int:
+    """How many pairs of nodes share a key but no part."""
+    parts = placed.groupBy("key", "part").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
+    return (parts.agg(F.sum(F.col("n") * F.col("n") - F.col("own"))).first()[0] or 0) // 2
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by ``percent`` or more of their union.
 
@@ -154,28 +181,46 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col
     # One shuffle serves both the search for shared keys and the join with them.
     parts = parts.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = parts.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    buckets = written(parts.join(shared, "key").select("key", "node", "low").distinct(), "jaccard-buckets")
+    buckets = written(parts.join(shared, "key").select("key", "node").distinct(), "jaccard-buckets")
 
     one_text = sets.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     wanted = texts.join(one_text.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    columns = {"node": "long", "size": "long", "bits": "array<long>", "text": "string"}
-    members = written(_per_set(wanted, width, columns, lambda row, m: (set_id(m), len(m), parity_bits(m), row[2])), "jaccard-members")
-    sketches = members.select("node", "size", "bits")
+    columns = {"node": "long", "size": "long", "short": "array<long>", "bits": "array<long>", "text": "string"}
+
+    def sketched(row: tuple, m: np.ndarray) -> tuple:
+        bits = parity_bits(m)
+        return set_id(m), len(m), np.bitwise_xor.reduce(bits.reshape(-1, SHORT), axis=0), bits, row[2]
+
+    members = written(_per_set(wanted, width, columns, sketched), "jaccard-members")
+    sketches = members.select("node", "size", "short", "bits")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.select("a", "b").join(members.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
         both = both.join(members.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
         return both.mapInArrow(by_batch(_overlapping(percent, width), ["a", "b"]), "a long, b long")
 
-    stars = buckets.filter("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
-    stars = stars.join(sketches.toDF("a", "a_size", "a_bits"), "a").join(sketches.toDF("b", "b_size", "b_bits"), "b").filter(_close("a_", "b_", percent))
-    closest = stars.groupBy("a").agg(F.min_by("b", F.struct(_bit_distance("a_", "b_"), "b")).alias("b"))
-    links = written(verified(closest), "jaccard-links")
-    groups = connected_components(links).withColumnRenamed("component", "part")
-
-    placed = buckets.select("key", "node").join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    apart = placed.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other")).filter("one < other").select("key")
-    placed = written(placed.join(apart, "key").join(sketches, "node"), "jaccard-apart")
+    # Each round compares the nodes of a bucket with one of them, and merges what links. So a group of
+    # near copies grows together in linear steps, and few pairs are left for the last comparison.
+    links, pairs, step = None, None, 0
+    groups = buckets.select("node", F.col("node").alias("part")).distinct()
+    while True:
+        placed = buckets.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        target = F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(step))).alias("target")
+        apart = placed.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other"), target).filter("one < other")
+        placed = written(placed.join(apart.select("key", "target"), "key"), "jaccard-apart")
+        before, pairs = pairs, _cross_pairs(placed)
+        if before is not None and (pairs > MERGING * before or pairs <= MOST_PAIRS * placed.count()):
+            break
+        stars = placed.filter("part <> target.part").select(F.col("node").alias("a"), F.col("target.node").alias("b")).distinct()
+        stars = stars.join(sketches.toDF("a", "a_size", "a_short", "a_bits"), "a").join(sketches.toDF("b", "b_size", "b_short", "b_bits"), "b").filter(_close("a_", "b_", percent))
+        closest = stars.groupBy("a").agg(F.min_by("b", F.struct(_bit_distance("a_", "b_"), "b")).alias("b"))
+        found = written(verified(closest), "jaccard-links")
+        links, step = found if links is None else links.union(found), step + 1
+        if found.isEmpty():
+            break
+        groups = connected_components(links).withColumnRenamed("component", "part")
+
+    placed = placed.drop("target").join(sketches, "node")
     rest = placed.alias("a").join(placed.alias("b"), F.expr("a.key = b.key and a.node < b.node and a.part <> b.part") & _close("a.", "b.", percent))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = written(verified(rest), "jaccard-links")
