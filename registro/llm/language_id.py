@@ -65,6 +65,11 @@ def character_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[whole], np.concatenate(([0], np.cumsum(whole)))[edges]
 
 
+def _single_letter(text: str) -> int:
+    """The symbol of the letter of a text that has only one, and so no whole gram; 0 if it has none."""
+    return int(_letters()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")].max(initial=0))
+
+
 def _text_lists(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     offsets = fp.text_bytes(column)[1]
     for i, j in fp.text_groups(offsets, fp.CHUNK):
@@ -184,10 +189,13 @@ def predict(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colum
             if model.languages:
                 np.cumsum(log_chances(model, grams), axis=0, dtype=np.float64, out=sums[1:])
             for text, a, b in zip(texts, edges[:-1], edges[1:]):
-                if not model.languages or not grams[a:b].any():
+                if model.languages and grams[a:b].any():
+                    entropy = (sums[a] - sums[b]) / (b - a)
+                elif model.languages and (letter := _single_letter(text)):
+                    entropy = -log_chances(model, np.array([letter << 16], dtype=np.uint64), 3)[0].astype(float)
+                else:
                     names.append(UNKNOWN), scores.append(0.0), entropies.append(None)
                     continue
-                entropy = (sums[a] - sums[b]) / (b - a)
                 best = int(np.argmin(entropy))
                 names.append(model.languages[best])
                 scores.append(float(1 / np.exp(SHARPNESS * (entropy[best] - entropy)).sum()))

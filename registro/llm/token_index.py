@@ -138,12 +138,16 @@ class Shard:
         return out
 
 
+NO_ID = -2**63  # stands for a missing document id in a shard
+
+
 class Encoder:
     """Texts to token ids with a tokenizer file, remembering the ids of recent words.
 
     A byte-level tokenizer never joins text across the border between a word and the white
     space after it, so words can be looked up alone. Texts with white space other than
-    single blanks and line feeds, and tokenizers of another kind, take the direct way.
+    single blanks and line feeds, texts that hold one of the tokenizer's special strings, and
+    tokenizers of another kind take the direct way.
     """
 
     REMEMBERED = 1_000_000
@@ -159,13 +163,13 @@ class Encoder:
         with open(file, encoding="utf-8") as source:
             text = source.read()
         self.tokenizer = Tokenizer.from_str(text)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.planes = max(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1, 1).bit_length()
         self.width = np.dtype(np.uint16 if self.planes <= 16 else np.uint32)
         setup = json.loads(text)
         splits = setup.get("pre_tokenizer") or {}
         self.by_word = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not setup.get("normalizer")
-        self.odd = re.compile(self.ODD).search
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = re.compile("|".join([self.ODD, *added])).search
         self.known: dict[str, bytes] = {}
         self.marks = ByteMarks(self.tokenizer.pre_tokenizer)
 
@@ -217,10 +221,9 @@ def write_token_index(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     ``end_id`` follows every document. ``tokenizer`` is a file of the tokenizers library that
     every executor can open. Shards hold whole documents and about ``shard_tokens`` tokens.
-    Missing texts count as empty, missing ids come first (and are read back as the smallest
-    long), and rows that repeat an id are all kept. Other columns are ignored.
+    Missing texts count as empty, missing ids come first (stored as ``NO_ID``), and rows that repeat an id are all kept. Other columns are ignored.
     """
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-2**63)).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
@@ -268,8 +271,9 @@ def read_token_index(shards: DataFrame) -> DataFrame:
             sums = [zlib.crc32(data[a:b]) for a, b in zip(first, ends)]
             yield [shard.doc_ids, first + (starts[part.as_py()] + before.as_py()), shard.lengths, pa.array(sums, pa.int64())]
 
-    return shards.select("part", "before", "payload").mapInArrow(
+    found = shards.select("part", "before", "payload").mapInArrow(
         by_batch(decode, ["doc_id", "start", "n_tokens", "ids_crc32"]), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def run_token_index(spark: SparkSession, sf_dir: str) -> DataFrame:

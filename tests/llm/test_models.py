@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from registro.llm.decontamination import align, benchmark_hits
 from registro.llm.language_id import character_grams, predict, train, with_rejection
@@ -34,24 +35,24 @@ def test_wavelet_shard_answers_like_the_plain_ids():
 
 def odd_texts():
     draw = random.Random(2)
-    parts = ["word", " two", "  ", "\n", "\n\n", " \n", "\t", "it's", "Übung", "日本語", "!!", "...", "42", " 1,000", "\x1c", "\xa0", "\0", "😀", "don't", ".", " ", "\r\n", "a_b"]
-    return ["", " ", "\n", " a", "a ", *("".join(draw.choice(parts) for _ in range(draw.randint(1, 20))) for _ in range(800))]
+    parts = ["word", " two", "  ", "\n", "\n\n", " \n", "\t", "it's", "Übung", "日本語", "!!", "...", "42", " 1,000", "\x1c", "\xa0", "\0", "😀", "don't", ".", " ", "\r\n", "a_b", "<|endoftext|>"]
+    return ["", " ", "\n", " a", "a ", "see <|endoftext|> here", *("".join(draw.choice(parts) for _ in range(draw.randint(1, 20))) for _ in range(800))]
 
 
 def test_remembered_words_encode_like_whole_texts():
-    encoder = Encoder(TOKENIZER)
+    encoder, tokenizer = Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
     assert encoder.by_word
     for text in odd_texts():
-        assert encoder(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encoder(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_index_round_trip(spark, scratch):
     texts = [None, *odd_texts(), "long " * 30_000]
-    rows = [(i * 7 % 1009, t, "clash") for i, t in enumerate(texts)]
+    rows = [(i * 7 % 1009 or None, t, "clash") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, payload string").repartition(5)
     found = {r.doc_id: r for r in read_token_index(write_token_index(docs, f"{scratch}/index", TOKENIZER, shard_tokens=2000)).collect()}
-    tokenizer, start = Encoder(TOKENIZER).tokenizer, 0
-    for i, text, _ in sorted(rows, key=lambda r: r[0]):
+    tokenizer, start = Tokenizer.from_file(TOKENIZER), 0
+    for i, text, _ in sorted(rows, key=lambda r: r[0] or 0):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         assert (found[i].start, found[i].n_tokens, found[i].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes())), repr(text)
         start += len(ids)
@@ -69,12 +70,13 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_language_odd_rows(spark):
-    labelled = [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "de"), ("le chat", None), ("", "en")]
+    labelled = [("the cat and a dog", "en"), ("der hund und die katze", "de"), (None, "de"), ("le chat", None), ("", "en")]
     model = train(spark.createDataFrame(labelled, "text string, lang string"))
-    texts = spark.createDataFrame([(1, "the dog"), (2, None), (3, " 12 ... "), (None, "die katze"), (5, ""), (5, "日本")], "doc_id long, text string")
+    texts = spark.createDataFrame([(1, "the dog"), (2, None), (3, " 12 ... "), (None, "die katze"), (5, ""), (5, "日本"), (6, "a"), (7, "1 k 2")], "doc_id long, text string")
     found = {(r.doc_id, r.lang_pred) for r in predict(texts, model).collect()}
     assert model.languages == ["de", "en"]
-    assert {(1, "en"), (2, "und"), (3, "und"), (None, "de"), (5, "und")} <= found and len(found) == 6
+    assert {(1, "en"), (2, "und"), (3, "und"), (None, "de"), (5, "und"), (6, "en")} <= found and len(found) == 8
+    assert (7, "und") not in found
     nothing = train(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in predict(texts, nothing).collect()} == {"und"}
 
