@@ -58,4 +58,4 @@ def test_words_taken_of_each_row(spark, scratch):
 
 def test_token_index(spark):
     found = Counter(r.doc_id for r in pipeline.write_tokens(spark, table(spark, ROWS), "").collect())
-    assert found == {-2**63: 2, 5: 4}
+    assert found == {None: 2, 5: 4}
