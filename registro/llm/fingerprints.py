@@ -117,6 +117,16 @@ def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
         power, size = power * power & _MASK, 2 * size
 
 
+def grams_at(data: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
+    """Hash of the ``width`` bytes of ``data`` from each position in ``at`` on."""
+    out = np.empty(len(at), dtype=np.uint64)
+    for k in range(0, len(data) - width + 1, CHUNK):
+        own = np.flatnonzero((at >= k) & (at < k + CHUNK))
+        if len(own):
+            out[own] = mix(gram_hashes(BYTE_VALUES[data[k:k + CHUNK + width - 1]], width)[at[own] - k])
+    return out
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of ``width`` values from every position on."""
     size = 1
@@ -128,10 +138,12 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 class Runs(NamedTuple):
     """Stretches of one text that share an anchor: the first stretch's position, how many
-    follow each other, the anchor's hash, and a hash of all symbols they cover together."""
+    follow each other, how far the anchor lies behind the first position, the anchor's hash,
+    and a hash of all symbols they cover together."""
 
     first: np.ndarray
     count: np.ndarray
+    lead: np.ndarray
     anchor: np.ndarray
     context: np.ndarray
 
@@ -157,10 +169,11 @@ def anchor_runs(symbols: np.ndarray, width: int, seed: int) -> Runs:
         count = np.diff(first, append=len(chosen))
         whole = gram_hashes(piece, width)
         context = mix(mix(whole[first]) * np.uint64(3) + mix(whole[first + count - 1]) + count.astype(np.uint64))
-        parts.append(Runs(first + at, count, grams[(chosen[first] & low).astype(np.int64)], context))
+        place = (chosen[first] & low).astype(np.int64)
+        parts.append(Runs(first + at, count, place - first, grams[place], context))
     if not parts:
         none = np.zeros(0, dtype=np.uint64)
-        return Runs(none.astype(np.int64), none.astype(np.int64), none, none)
+        return Runs(*[none.astype(np.int64)] * 3, none, none)
     return Runs(*(np.concatenate(x) for x in zip(*parts)))
 
 

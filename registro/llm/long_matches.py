@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from registro.llm import fingerprints as fp
 from registro.llm.tables import by_batch
 
-RUN_SCHEMA = "key long, doc_id long, first long, count long, anchor long, context long"
+RUN_SCHEMA = "key long, doc_id long, first long, count long, lead long, anchor long, context long"
 STRETCH_SCHEMA = "key long, first long, anchor long, stretch long, weight long"
 
 
@@ -54,11 +54,11 @@ def find_runs(texts: DataFrame, width: int, seed: int, words: bool) -> DataFrame
 
     def columns(batch: pa.RecordBatch, rows: list, found: list) -> list:
         at = np.concatenate(rows)
-        first, count, anchor, context = (np.concatenate(x) for x in zip(*found))
+        first, count, lead, anchor, context = (np.concatenate(x) for x in zip(*found))
         return [batch.column("key").take(pa.array(at)), batch.column("doc_id").take(pa.array(at)),
-                first, count, anchor.view(np.int64), context.view(np.int64)]
+                first, count, lead, anchor.view(np.int64), context.view(np.int64)]
 
-    return texts.mapInArrow(by_batch(work, ["key", "doc_id", "first", "count", "anchor", "context"]), RUN_SCHEMA)
+    return texts.mapInArrow(by_batch(work, ["key", "doc_id", "first", "count", "lead", "anchor", "context"]), RUN_SCHEMA)
 
 
 def single_stretches(texts: DataFrame, runs: DataFrame, width: int, words: bool) -> DataFrame:

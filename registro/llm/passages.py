@@ -34,7 +34,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 16
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words")
     texts = keyed_texts(docs, id_column, text_column)
-    runs = written(find_runs(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST))), min_words, seed_words, words=True), "passage-runs")
+    runs = written(find_runs(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST))), min_words, seed_words, words=True).drop("lead"), "passage-runs")
 
     shared = (
         runs.groupBy("anchor")

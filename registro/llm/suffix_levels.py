@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registro.llm.long_matches import find_runs, merged_spans, single_stretches
+from registro.llm.block_matches import repeated_in_blocks
+from registro.llm.long_matches import find_runs, merged_spans
 from registro.llm.tables import by_batch, keyed_texts, written
 
 
@@ -40,7 +41,7 @@ class SuffixLevels:
 
     def add(self, runs: DataFrame) -> None:
         """Index a batch (the columns of ``find_runs``) and note the anchors it shares with itself or any level."""
-        array = _suffix_array(runs.withColumn("weight", F.lit(1)).withColumn("place", F.struct("key", "first", "count")))
+        array = _suffix_array(runs.withColumn("weight", F.lit(1)).withColumn("place", F.struct("key", "first", "count", "lead")))
         within = array.groupBy("anchor").agg(F.sum("weight").alias("n")).filter("n > 1").select("anchor")
         across = [array.select("anchor").join(level.select("anchor"), "anchor", "left_semi") for _, level in self.levels]
         self.repeated.append(written(reduce(DataFrame.unionByName, across, within).distinct(), "suffix-matches"))
@@ -84,9 +85,7 @@ def repeated_strings(docs: DataFrame, min_bytes: int = 400, seed_bytes: int = 12
         .select("key", F.col("first").alias("start"), (F.col("first") + F.col("count") + (min_bytes - 1)).alias("end"))
     )
     rims = entries.filter("parts").select("place.*", "anchor", "weight")
-    single = written(single_stretches(texts, rims, min_bytes, words=False), "suffix-rims")
-    often = single.groupBy("anchor", "stretch").agg(F.sum("weight").alias("n")).filter("n > 1")
-    rest = single.join(often, ["anchor", "stretch"], "left_semi").select("key", F.col("first").alias("start"), (F.col("first") + min_bytes).alias("end"))
+    rest = repeated_in_blocks(texts, rims, min_bytes)
 
     spans = merged_spans(whole.unionByName(rest))
     return (

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from registro.llm.fingerprints import CHUNK
 from registro.llm.suffix_levels import repeated_strings
 
 
@@ -21,7 +22,7 @@ def brute_force(rows, width):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("width", "seed_bytes", "batches"), [(20, 8, 3), (33, 33, 4), (12, 3, 1)])
+@pytest.mark.parametrize(("width", "seed_bytes", "batches"), [(20, 8, 3), (33, 33, 4), (12, 3, 1), (70, 20, 2)])
 def test_matches_brute_force(spark, width, seed_bytes, batches):
     draw = random.Random(width)
     pieces = ["".join(draw.choice("abcdé ß日\n") for _ in range(draw.randint(5, 60))) for _ in range(25)]
@@ -34,6 +35,15 @@ def test_matches_brute_force(spark, width, seed_bytes, batches):
     assert rows_found == brute_force(rows, width)
 
 
+def test_texts_longer_than_a_piece(spark):
+    """Random letters, longer than what is hashed at once, with a repeat across the edge between pieces."""
+    draw = random.Random(9)
+    long = "".join(draw.choices("abcdefgh", k=CHUNK + 5000))
+    rows = [(1, long), (2, "x" + long[CHUNK - 700:CHUNK + 300] + "y"), (3, long[CHUNK - 90:CHUNK + 60] + "z" + long[:45])]
+    found = repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), 40, 16).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, len(r.spans or ()), bytes(r.kept)) for r in found) == brute_force(rows, 40)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "abcdefghijkl"), (5, "abcdefghijkl"), (5, "abcdefghijkl"), (6, "other")], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed) for r in repeated_strings(docs, 10, 4).collect()) == [(5, 0), (12, 12), (12, 12), (12, 12)]
