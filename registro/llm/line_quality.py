@@ -9,7 +9,7 @@ expressions, and each row is judged by itself, so nothing is shuffled.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 MENU_MARKS = ("|", ">", "»", "·")
+# A line fails only if such a sign comes once in so many words or more often, so that a long
+# text on one line outlives a single mention.
+WORDS_PER_MARK, WORDS_PER_SHOUT, WORDS_PER_PHRASE = 8, 20, 40
 
 # Stock phrases of licences, cookie banners and page furniture, in lower case.
 BOILERPLATE = (
@@ -48,11 +51,15 @@ def words_of(text: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is symbols, shouting, a menu or boilerplate rather than prose."""
     words = _count(line, " ") + 1
-    counts = [_symbols(line) * 5 > words, _count(line, "!!") >= 3, _count(line, "??") >= 3, *(_count(line, f" {mark} ") >= 3 for mark in MENU_MARKS)]
+
+    def dense(part: str, per: int) -> Column:
+        return _count(line, part) >= F.greatest(F.lit(3), words / per)
+
+    counts = [_symbols(line) * 5 > words, dense("!!", WORDS_PER_SHOUT), dense("??", WORDS_PER_SHOUT), *(dense(f" {mark} ", WORDS_PER_MARK) for mark in MENU_MARKS)]
     marked = line.rlike(f"[!?»·{SYMBOLS}]") & reduce(or_, counts)
     shouting = (line == F.upper(line)) & (line != F.lower(line)) & (words >= 5)
-    boilerplate = let(F.lower(line), lambda x: reduce(or_, [x.contains(phrase) for phrase in BOILERPLATE]))
-    return marked | shouting | boilerplate
+    phrases = let(F.lower(line), lambda x: reduce(add, [x.contains(phrase).cast("int") for phrase in BOILERPLATE]))
+    return marked | shouting | ((phrases > 0) & (phrases * WORDS_PER_PHRASE >= words))  # most lines hold none and need no word count
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -77,15 +84,15 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return let(keys, lambda k: F.when(F.size(F.array_distinct(k)) == F.size(k), 0).otherwise(under_repeats(k)))
 
 
-def clean_lines(docs: DataFrame, max_lost: float = 0.4, text_column: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``quality``: the counts, the verdict and the cleaned text.
+def clean_lines(docs: DataFrame, max_lost: float = 0.4, text_column: str = "text", into: str = "quality") -> DataFrame:
+    """``docs`` with a struct column, named by ``into``: the counts, the verdict and the cleaned text.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``lost`` (share of the characters that is in failing lines), ``base_failed`` (under 20
     words, or over 30 percent of them in repeated 8-word windows), ``kept`` (neither that
     nor more than ``max_lost`` lost) and ``text`` (the lines that pass, in order). A missing
     text counts as empty, and so is rejected. Rows are judged alone: repeated rows, missing
-    ids and other columns change nothing; an existing ``quality`` column is replaced.
+    ids and other columns change nothing; an existing column of that name is replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     base = let(words_of(text), lambda words: F.struct(
@@ -99,7 +106,7 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.4, text_column: str = "text
     return (
         docs.withColumns({"_base": base, "_lines": lines, "_symbols": _symbols(text).cast("long")})
         .withColumn("_lost", lost)
-        .withColumn("quality", F.struct(
+        .withColumn(into, F.struct(
             F.col("_base.n_words"), F.col("_base.word_chars"), F.col("_symbols").alias("n_symbols"), F.col("_lines.n_dup_lines"),
             F.col("_base.n_repeat_words"), F.col("_lost").alias("lost"), failed.alias("base_failed"),
             (~failed & (F.col("_lost") <= max_lost)).alias("kept"), F.col("_lines.text")))

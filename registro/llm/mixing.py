@@ -1,11 +1,13 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words. A source has as many slots as hold its
-whole target, the last one partly filled, so that a small source is never left out. Its slots
-are evenly spaced over the sequence, and the sources' first slots are set apart by multiples of
-the golden ratio: every stretch of the sequence, not only the whole, is close to the target
-mixture, and a rerun gives the same sequence. The k-th slot of a source takes the k-th block of
-its shuffled documents, which start over when they run out.
+The mix is a sequence of slots of equally many words. The multiples of the golden ratio, taken
+modulo 1, fill [0, 1) evenly however many of them there are. Slot i belongs to the source in
+whose share of [0, 1), the cumulative weights, the i-th of them falls. So every stretch of the
+sequence, not only the whole, is close to the target mixture, and a rerun gives the same one.
+
+The k-th slot of a source takes the k-th block of its shuffled documents, which start over when
+they run out. What a source's slots lack to its target, less than a slot for a small source,
+goes into slots of its own, so that no source is left out.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ GOLDEN = 0.6180339887498949
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 MIN_SLOTS, MAX_BLOCK = 1 << 16, 1 << 20
 SLOT_CELL = 1000
+SHARE_CELLS = 1000
 
 
 class Mix(NamedTuple):
@@ -75,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passe
 
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, min(total // MIN_SLOTS, MAX_BLOCK))
-    slots = written(running_total(_schedule(sources, block), "mix", "at", "one", "slot", ties=("source",), cell_rows=SLOT_CELL), "mix-slots")
+    slots = written(running_total(schedule(sources, block), "mix", "at", "one", "slot", ties=("source", "rank"), cell_rows=SLOT_CELL), "mix-slots")
 
     placed = written(running_total(rows, "source", "draw", "size", "begin", ties=("id", "size")), "mix-placed")
     filled = placed.filter("size > 0").join(
@@ -90,12 +93,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passe
     return Mix(sources, placed, pieces)
 
 
-def _schedule(sources: DataFrame, block: int) -> DataFrame:
-    """All slots of all sources: source, rank (slots of the source before it), at (its place in the mix, 0 to 1), mix, one."""
-    order = Window.orderBy(F.col("source").asc_nulls_last())  # one row for each source
-    slots = sources.filter("target > 0").select("source", F.ceil(F.ceil("target") / block).alias("n"), (F.row_number().over(order) * GOLDEN % 1).alias("phase"))
-    slots = slots.withColumn("rank", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
-    return slots.select("source", "rank", ((F.col("rank") + F.col("phase")) / F.col("n")).alias("at"), F.lit(0).alias("mix"), F.lit(1).alias("one"))
+def schedule(sources: DataFrame, block: int) -> DataFrame:
+    """All slots of all sources: source, rank (slots of the source before it), at (its place in the mix, 0 to 1), mix, one.
+
+    ``sources`` has source and target. A source gets as many slots of ``block`` words as hold its target.
+    """
+    spark, order = sources.sparkSession, Window.orderBy(F.col("source").asc_nulls_last())  # one row for each source
+    shares = sources.filter("target > 0").select("source", F.ceil(F.ceil("target") / block).alias("n"), "target", F.row_number().over(order).alias("place"))
+    total, number = shares.agg(F.coalesce(F.sum("target"), F.lit(0.0)), F.count(F.lit(1))).first()
+    points, cells = int(total // block), SHARE_CELLS + number
+    high = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.lit(total or 1.0)
+    shares = shares.withColumn("high", high).withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
+    # Points meet shares in equal cells of [0, 1), not each with each. The last share takes what rounding leaves.
+    shares = written(shares.withColumn("high", F.when(F.col("place") == number, 1.0).otherwise(F.col("high"))), "mix-shares")
+    edges = shares.withColumn("cell", F.explode(F.expr(f"sequence(cast(low * {cells} as long), cast(high * {cells} as long))")))
+    drawn = spark.range(points).select("id", ((F.col("id") + 1) * F.lit(GOLDEN) % 1).alias("point")).withColumn("cell", F.floor(F.col("point") * cells))
+    drawn = drawn.join(edges, "cell").filter("point >= low and point < high").select("place", "source", "n", (F.col("id") / F.lit(max(points, 1))).alias("at"), F.lit(1).alias("one"))
+    ranked = written(running_total(written(drawn, "mix-points"), "place", "at", "one", "rank", cell_rows=SLOT_CELL), "mix-ranks")
+
+    held = ranked.groupBy("place").agg(F.count(F.lit(1)).alias("held"))
+    short = shares.join(held, "place", "left").withColumn("held", F.coalesce("held", F.lit(0))).filter("held < n")
+    extra = short.withColumn("rank", F.explode(F.expr("sequence(held, n - 1)"))).select("source", "rank", ((F.col("place") + F.col("rank")) * F.lit(GOLDEN) % 1).alias("at"))
+    return ranked.filter("rank < n").select("source", "rank", "at").unionByName(extra).withColumns({"mix": F.lit(0), "one": F.lit(1)})
 
 
 def run_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:

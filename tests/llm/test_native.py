@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from registro.llm.line_quality import clean_lines
 from registro.llm.line_windows import without_repeated_lines
-from registro.llm.mixing import mix_sources
+from registro.llm.mixing import mix_sources, schedule
 from registro.llm.sharding import interleaved_shards
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +54,14 @@ def test_line_quality_verdicts(spark):
     assert found[1].text == found[5].text == prose
 
 
+def test_long_lines_outlive_single_mentions(spark):
+    """Invented articles on one line: a phrase or a few marks in 1,600 words are no menu and no notice."""
+    article = " ".join(f"The river {i} runs past the mill." for i in range(200))
+    texts = [article + " We read the privacy policy.", article + " a > b > c > d > e", article + " No!! No!! No!!", "Released under the MIT License. " * 2 + "All rights reserved, see the terms of use."]
+    found = {r.doc_id: r.quality for r in clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].lost for i in range(4)] == [0, 0, 0, 1]
+
+
 def test_line_windows(spark):
     rows = list(enumerate(made_up_texts(120, seed=2)))
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, hash int").repartition(3)
@@ -107,6 +115,26 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).pieces.count() == 0
 
 
+def test_schedule_follows_golden_ratio_points(spark):
+    """Invented targets, against a plain walk over the points."""
+    targets, block = [("a", 5230.0), ("b", 3.5), ("c", 2500.0), (None, 2266.5)], 10
+    total, golden = sum(t for _, t in targets), 0.6180339887498949
+    ranks, walk = Counter(), []
+    for i in range(int(total // block)):
+        point, edge = (i + 1) * golden % 1, 0.0
+        for source, target in targets:
+            edge += target
+            if point < edge / total:
+                break
+        if ranks[source] < -(-target // block):
+            walk.append((source, ranks[source]))
+        ranks[source] += 1
+    found = schedule(spark.createDataFrame(targets, "source string, target double"), block).collect()
+    slots = [(r.source, r.rank) for r in sorted(found, key=lambda r: r.at)]
+    assert sorted(slots, key=str) == sorted(((s, k) for s, t in targets for k in range(int(-(-t // block)))), key=str)
+    assert [x for x in slots if x in set(walk)] == walk and len(slots) - len(walk) <= 2 * len(targets)
+
+
 def test_mix_holds_tiny_sources_beside_a_large_one(spark):
     """Invented sources of 5 words each, where a slot of the mix is longer than all they may give."""
     large = [(i, "word " * 50_000, "large") for i in range(60)]
