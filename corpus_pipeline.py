@@ -20,9 +20,9 @@ from registro.llm.token_index import index_documents
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take failing lines out of the documents, and drop documents that the rules reject."""
-    kept = clean_lines(docs).filter("quality.kept")
-    text = F.col("quality.text")
+    """Take failing lines out of the documents, and drop documents that the rules reject, missing and empty texts among them."""
+    kept = clean_lines(docs, into="_judged").filter("_judged.kept")
+    text = F.col("_judged.text")
     return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
