@@ -59,3 +59,10 @@ def test_words_taken_of_each_row(spark, scratch):
 def test_token_index(spark):
     found = Counter(r.doc_id for r in pipeline.write_tokens(spark, table(spark, ROWS), "").collect())
     assert found == {None: 2, 5: 4}
+
+
+def test_quality_rules_keep_a_column_of_that_name(spark):
+    """An invented text beside a caller's own ``quality``."""
+    text = " ".join(f"The river {i} runs past the mill." for i in range(9))
+    docs = spark.createDataFrame([(1, text, len(text), "mine"), (2, None, None, "yours")], "doc_id long, text string, n_chars long, quality string")
+    assert [tuple(r) for r in pipeline.apply_quality_rules(spark, docs, "").collect()] == [(1, text, len(text), "mine")]
