@@ -11,15 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registro.sources.sizes import tasks_for
+
+TASK_BYTES = 8 << 20  # stored data that one task sorts; several times as much in memory
+
 
 def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` hash-partitioned and sorted on ``keys``.
 
     A sort-based aggregate on the same keys (de-duplication or per-key
     comparison of whole rows, whose text columns keep it off the hash path)
-    then needs no further shuffle or sort: whole rows move once.
+    then needs no further shuffle or sort: whole rows move once. The number of
+    partitions follows the size of the table, so a task's memory does not.
     """
-    return df.repartition(*keys).sortWithinPartitions(*keys)
+    tasks = tasks_for(df, TASK_BYTES)
+    dealt = df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys)
 
 
 def dedupe(df: DataFrame, key: str) -> DataFrame:

@@ -5,10 +5,11 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from table_folders import sf_dir
 from oracle import norm_rows
-from registro.operators import paging
+from registro.operators import paging, quality
 from registro.plans import appointments, balances, collection, revenue, scorecard
 
 
@@ -70,3 +71,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert results["UTC"] == results["America/Los_Angeles"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_more_data_is_clustered_into_more_tasks(spark, scratch, monkeypatch):
+    spark.range(20_000).selectExpr("id % 15000 as id", "cast(id as string) as t").write.parquet(f"{scratch}/t")
+    rows = spark.read.parquet(f"{scratch}/t")
+    monkeypatch.setattr(quality, "TASK_BYTES", 4000)
+    found = quality.dedupe(rows, "id")
+    assert found.groupBy(F.spark_partition_id()).count().count() > 20
+    assert found.count() == 15_000
