@@ -6,11 +6,13 @@ import os
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from registro.plans import appointments as A
 from registro.plans import balances as B
 from registro.plans import ingest as I
 from registro.sources import schemas as S
+from registro.streaming import common
 from registro.streaming import movements as SM
 from registro.streaming import reports as SR
 
@@ -114,3 +116,13 @@ def test_listing_stream_appends_once(spark, scratch):
     SR.stream_listing_extraction(spark, landing, root)
     assert sorted((r["page_id"], r["id_annuncio"]) for r in out.collect()) == [(1, "1"), (2, "1")]
     assert out.filter(F.col("titolo") == "Uno ").count() == 2
+
+
+def test_a_large_landing_is_read_in_several_batches(spark, scratch, monkeypatch):
+    for i in range(3):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    monkeypatch.setattr(common, "BATCH_BYTES", 1)
+    batches = []
+    stream = common.file_stream(spark, f"{scratch}/landing", T.StructType([T.StructField("id", T.LongType())]))
+    common.run_available(stream.writeStream.foreachBatch(lambda df, n: batches.append(df.count())), f"{scratch}/checkpoint")
+    assert batches == [10, 10, 10]
