@@ -43,6 +43,8 @@ class Part:
     """One table of a version. ``merge`` turns the rows of several versions into those of one.
 
     With ``sort_by``, files hold ranges of those columns in order, so that a filter on them skips most.
+    Published rows may be packed: an array in place of a plain value stands for a row with each of its
+    values. They are unpacked as they are written, after sorting.
     """
 
     schema: T.StructType
@@ -53,6 +55,10 @@ class Part:
     def stored(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(VERSION, T.LongType())])
 
+    def packed(self, rows: DataFrame) -> list[str]:
+        arrays = {f.name for f in rows.schema if isinstance(f.dataType, T.ArrayType)}
+        return [f.name for f in self.schema if f.name in arrays and not isinstance(f.dataType, T.ArrayType)]
+
 
 def newest(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """Merge by keeping the row of the highest version for each key; missing keys are a key of their own."""
@@ -122,6 +128,8 @@ class VersionedTable:
             part = self.parts[name]
             if part.sort_by:
                 rows = rows.repartitionByRange(*part.sort_by).sortWithinPartitions(*part.sort_by)
+            for column in part.packed(rows):
+                rows = rows.withColumn(column, F.explode(column))
             write_table(rows, f"{run.path}/{name}", part.partition_by)
         files, path = self._file_system(f"{run.path}/{MARKER}")
         files.create(path).close()

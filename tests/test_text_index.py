@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oracle import assert_matches_sql
 from registro.functions.text import text_pieces
 from registro.operators.filters import matches
-from registro.plans.text_index import MOVEMENT_TEXT_INDEX_SQL, add_to_index, candidates, pattern_pieces, run_movement_text_index, search
+from registro.plans.text_index import LIST, MOVEMENT_TEXT_INDEX_SQL, add_to_index, candidates, indexed, pattern_pieces, run_movement_text_index, search
 from registro.sources.tables import read_table
 from table_folders import sf_dir
 
@@ -39,3 +39,13 @@ def test_search_equals_full_search(two_loads, pattern):
     ids = candidates(index, pattern)
     if pattern == "%affitto%":
         assert 0 < ids.count() == every.select("id").distinct().count() < movements.count() / 2
+
+
+def test_lists_hold_every_pair_once(spark):
+    # Made-up texts: copies of a movement, one of them with another text, and a piece that more movements hold than fit a list.
+    rows = [(1, "Affitto aaaa 😀😀😀"), (1, "Affitto aaaa 😀😀😀"), (1, "affitti"), (2, "ab"), (3, None), (4, "a\x00b\x00"), *((i, "Bonifico") for i in range(10, 260))]
+    lists = indexed(spark.createDataFrame(rows, "id long, descrizione string").repartition(3)).collect()
+    found = [(r.pezzo, i) for r in lists for i in r.id]
+    assert sorted(found) == sorted({(t.lower()[k:k + 3], i) for i, t in rows if t for k in range(len(t) - 2)})
+    assert max(len(r.id) for r in lists) <= LIST and len(lists) < len(found) / 10
+    assert indexed(spark.createDataFrame([(2, "ab")], "id long, descrizione string")).count() == 0
