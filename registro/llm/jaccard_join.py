@@ -5,7 +5,9 @@ its members' hashes. A member that only one of two sets has changes one part, so
 number of differing parts never exceeds the symmetric difference. Similar sets differ in
 fewer members than the sketch has parts; so at least one part agrees, and documents are
 joined on single parts. Sketches are made per band of set sizes, and a set close to
-the end of its band also joins the next one.
+the end of its band also joins the next one. A sketch has spare parts, so similar sets agree
+in several; each set leaves out as many of its most frequent keys as it can spare, which are
+mostly those of lines that many texts hold.
 
 Pairs found that way pass a finer sketch of single parity bits, whose Hamming distance is
 a lower bound of the same kind, and are then verified on the sets themselves.
@@ -18,7 +20,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registro.llm import fingerprints as fp
@@ -26,10 +28,8 @@ from registro.llm.components import connected_components
 from registro.llm.tables import by_batch, keyed_texts, written
 
 BAND = 1.6  # largest over smallest set size of a band
-SHORT = 8  # 64-bit words of the shortest sketch of parity bits
-# Groups are merged further while there are more pairs than this for each row of a bucket, and each round
-# leaves less than this share of them.
-MOST_PAIRS, MERGING = 2, 0.98
+SHORT = 16  # 64-bit words of the shortest sketch of parity bits
+MERGING = 0.5  # groups are merged further while each round leaves less than this share of the close pairs it samples
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -70,15 +70,33 @@ def _spare_parts(band: int, differing: int, percent: int) -> int:
         spare += 1 + differing // 50
 
 
-def sketch_parts(members: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of a set's sketch parts, for each of its bands."""
-    keys = []
+def _dealt(members: np.ndarray, percent: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """For each band of a set: the band, the number of parts, how many of them are spare, and each member's part."""
     for band in _bands(len(members), percent):
         largest = int(np.ceil(BAND ** (band + 1) + 1e-6))
         differing = (100 - percent) * 2 * largest // (100 + percent)  # at most, between similar sets up to that size
         spare = _spare_parts(band, differing, percent)
         parts = differing + spare + 1
-        place = ((members >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        yield band, parts, spare, ((members >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def spare_keys(members: np.ndarray, percent: int) -> list[int]:
+    """How many keys a set can do without, in its even and in its odd band.
+
+    Similar sets agree in more parts than are spare. Parts that are empty in both have no key, and
+    count as used up. So if all sets leave out the last of their keys in one common order, at most
+    this many, the first key that two similar sets share is still there in both.
+    """
+    out = [0, 0]
+    for band, parts, spare, place in _dealt(members, percent):
+        out[band & 1] = max(spare - (parts - len(np.unique(place))), 0)
+    return out
+
+
+def sketch_parts(members: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set's sketch parts, for each of its bands. The lowest bit tells even bands from odd ones."""
+    keys = []
+    for band, parts, spare, place in _dealt(members, percent):
         order = np.argsort(place, kind="stable")
         filled, first = np.unique(place[order], return_index=True)
         values = np.bitwise_xor.reduceat(fp.mix(members)[order], first)
@@ -86,18 +104,18 @@ def sketch_parts(members: np.ndarray, percent: int) -> np.ndarray:
             # So many parts are empty that the one part that agrees could be among them; they become keys too.
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
             filled, values = np.concatenate((filled, empty)), np.concatenate((values, np.zeros(len(empty), np.uint64)))
-        keys.append(fp.mix(values + fp.mix(filled + np.uint64(band << 40))))
+        keys.append(fp.mix(values + fp.mix(filled + np.uint64(band << 40))) & ~np.uint64(1) | np.uint64(band & 1))
     return np.concatenate(keys)
 
 
 def parity_bits(members: np.ndarray) -> np.ndarray:
     """A sketch of single bits, each the parity of the members that hash to it, in 64-bit words.
 
-    There is at least one bit for each member, which tells sets a little below the wanted
+    There are at least four bits for each member, which tells sets a little below the wanted
     similarity from those above it, and a power of two of words, so that a long sketch can
     be folded to the length of a shorter one.
     """
-    bits = max(64 * SHORT, 1 << (len(members) - 1).bit_length())
+    bits = max(64 * SHORT, 4 << (len(members) - 1).bit_length())
     odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -154,10 +172,23 @@ def _bit_distance(x: str, y: str) -> Column:
     return F.aggregate(F.zip_with(folded(a), folded(b), lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
 
 
-def _cross_pairs(placed: DataFrame) -> int:
-    """How many pairs of nodes share a key but no part."""
-    parts = placed.groupBy("key", "part").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
-    return (parts.agg(F.sum(F.col("n") * F.col("n") - F.col("own"))).first()[0] or 0) // 2
+def _shared(rows: DataFrame) -> DataFrame:
+    """The keys that several nodes have, with their number of rows."""
+    return rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high").select("key", "n")
+
+
+def _buckets(parts: DataFrame, spare: DataFrame) -> DataFrame:
+    """The nodes of each shared key, after every node left out its most frequent keys.
+
+    ``parts`` (node, key) may repeat rows; ``spare`` (node, even, odd) is how many keys a node can do without.
+    """
+    # One shuffle serves both the search for shared keys and the join with them.
+    parts = parts.repartition("key")
+    odd = F.col("key").bitwiseAND(F.lit(1))
+    order = Window.partitionBy("node", odd).orderBy(F.desc("n"), "key")
+    ranked = parts.join(_shared(parts), "key").distinct().join(spare, "node").withColumn("rank", F.row_number().over(order))
+    kept = written(ranked.filter(F.col("rank") > F.when(odd == 0, F.col("even")).otherwise(F.col("odd"))).select("key", "node"), "jaccard-keys")
+    return written(kept.join(_shared(kept), "key", "left_semi"), "jaccard-buckets")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -174,14 +205,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col
     if not 50 < percent <= 100:
         raise ValueError("percent must lie above 50, up to 100")
     texts = keyed_texts(docs, id_column, text_column)
-    columns = {"key": "long", "doc_id": "long", "node": "long", "n_shingles": "long"}
-    sets = written(_per_set(texts, width, columns, lambda row, m: (*row[:2], set_id(m), len(m))), "jaccard-sets")
+    columns = {"key": "long", "doc_id": "long", "node": "long", "n_shingles": "long", "even": "long", "odd": "long"}
+    sets = written(_per_set(texts, width, columns, lambda row, m: (*row[:2], set_id(m), len(m), *spare_keys(m, percent))), "jaccard-sets")
 
     parts = _per_set(texts, width, {"node": "long", "keys": "array<long>"}, lambda row, m: (set_id(m), sketch_parts(m, percent)))
-    # One shuffle serves both the search for shared keys and the join with them.
-    parts = parts.select("node", F.explode("keys").alias("key")).repartition("key")
-    shared = parts.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    buckets = written(parts.join(shared, "key").select("key", "node").distinct(), "jaccard-buckets")
+    buckets = _buckets(parts.select("node", F.explode("keys").alias("key")), sets.select("node", "even", "odd").distinct())
 
     one_text = sets.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     wanted = texts.join(one_text.select("key"), "key", "left_semi").dropDuplicates(["key"])
@@ -199,25 +227,24 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col
         both = both.join(members.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
         return both.mapInArrow(by_batch(_overlapping(percent, width), ["a", "b"]), "a long, b long")
 
-    # Each round compares the nodes of a bucket with one of them, and merges what links. So a group of
-    # near copies grows together in linear steps, and few pairs are left for the last comparison.
-    links, pairs, step = None, None, 0
+    # Each round compares the nodes of a bucket with one of them, another one in each bucket, and merges what
+    # links. So a group of near copies grows together in linear steps, and few pairs are left for the last comparison.
+    links, close, step = None, None, 0
     groups = buckets.select("node", F.col("node").alias("part")).distinct()
     while True:
         placed = buckets.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        target = F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(step))).alias("target")
+        target = F.min_by(F.struct("node", "part"), F.xxhash64("node", "key", F.lit(step))).alias("target")
         apart = placed.groupBy("key").agg(F.min("part").alias("one"), F.max("part").alias("other"), target).filter("one < other")
         placed = written(placed.join(apart.select("key", "target"), "key"), "jaccard-apart")
-        before, pairs = pairs, _cross_pairs(placed)
-        if before is not None and (pairs > MERGING * before or pairs <= MOST_PAIRS * placed.count()):
-            break
         stars = placed.filter("part <> target.part").select(F.col("node").alias("a"), F.col("target.node").alias("b")).distinct()
         stars = stars.join(sketches.toDF("a", "a_size", "a_short", "a_bits"), "a").join(sketches.toDF("b", "b_size", "b_short", "b_bits"), "b").filter(_close("a_", "b_", percent))
-        closest = stars.groupBy("a").agg(F.min_by("b", F.struct(_bit_distance("a_", "b_"), "b")).alias("b"))
+        closest = stars.groupBy("a").agg(F.min_by("b", F.struct(_bit_distance("a_", "b_"), "b")).alias("b"), F.count(F.lit(1)).alias("n"))
+        closest = written(closest, "jaccard-closest")
+        before, close = close, closest.agg(F.sum("n")).first()[0] or 0
+        if before is not None and (not close or close > MERGING * before):
+            break
         found = written(verified(closest), "jaccard-links")
         links, step = found if links is None else links.union(found), step + 1
-        if found.isEmpty():
-            break
         groups = connected_components(links).withColumnRenamed("component", "part")
 
     placed = placed.drop("target").join(sketches, "node")

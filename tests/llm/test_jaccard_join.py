@@ -3,7 +3,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from registro.llm import jaccard_join
 from registro.llm.jaccard_join import similar_documents, sketch_parts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,3 +68,25 @@ def test_odd_rows(spark):
     found = sorted([(r.doc_id, r.component_id) for r in similar_documents(docs).collect()], key=str)
     assert found == sorted([(None, None), (None, None), (7, 7), (7, 7), (9, 7)], key=str)
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_a_common_line_and_a_family_of_copies_leave_few_pairs(spark, monkeypatch):
+    """Invented texts: some share only a line, others are edited copies of one text."""
+    draw = random.Random(5)
+    words = [f"w{k}" for k in range(5000)]
+    line, base = draw.choices(words, k=16), draw.choices(words, k=150)
+    rows = [(i, " ".join(line + draw.choices(words, k=76))) for i in range(300)]
+    for i in range(300, 500):
+        copy = list(base)
+        for _ in range(draw.randint(0, 3)):
+            copy[draw.randrange(len(copy))] = draw.choice(words)
+        rows.append((i, " ".join(copy)))
+
+    tables, write = {}, jaccard_join.written
+    monkeypatch.setattr(jaccard_join, "written", lambda df, name: tables.setdefault(name, []).append(write(df, name)) or tables[name][-1])
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: min(i, 300) for i in range(500)}
+
+    last = tables["jaccard-apart"][-1]  # what the last comparison of all pairs starts from
+    pairs = last.alias("a").join(last.alias("b"), F.expr("a.key = b.key and a.node < b.node and a.part <> b.part")).count()
+    assert pairs <= len(rows)
