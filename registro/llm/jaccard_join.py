@@ -182,8 +182,9 @@ def _buckets(parts: DataFrame, spare: DataFrame) -> DataFrame:
 
     ``parts`` (node, key) may repeat rows; ``spare`` (node, even, odd) is how many keys a node can do without.
     """
-    # One shuffle serves both the search for shared keys and the join with them.
-    parts = parts.repartition("key")
+    # One shuffle serves both the search for shared keys and the join with them. Without this filter, which the
+    # later join on nodes implies for one of the two only, they would differ, and all keys be made and shuffled twice.
+    parts = parts.filter("node is not null").repartition("key")
     odd = F.col("key").bitwiseAND(F.lit(1))
     order = Window.partitionBy("node", odd).orderBy(F.desc("n"), "key")
     ranked = parts.join(_shared(parts), "key").distinct().join(spare, "node").withColumn("rank", F.row_number().over(order))

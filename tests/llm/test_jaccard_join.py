@@ -90,3 +90,19 @@ def test_a_common_line_and_a_family_of_copies_leave_few_pairs(spark, monkeypatch
     last = tables["jaccard-apart"][-1]  # what the last comparison of all pairs starts from
     pairs = last.alias("a").join(last.alias("b"), F.expr("a.key = b.key and a.node < b.node and a.part <> b.part")).count()
     assert pairs <= len(rows)
+
+
+def test_keys_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def work(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    rows = [(node, [2 * (node // 3), 2 * node + 1]) for node in range(90)]
+    parts = spark.createDataFrame(rows, "node long, keys array<long>").mapInArrow(work, "node long, keys array<long>")
+    spare = spark.createDataFrame([(node, 0, 0) for node in range(90)], "node long, even long, odd long")
+    found = jaccard_join._buckets(parts.select("node", F.explode("keys").alias("key")), spare)
+    assert sorted((r.key, r.node) for r in found.collect()) == [(2 * (node // 3), node) for node in range(90)]
+    assert made.value == 90
